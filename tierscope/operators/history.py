@@ -43,9 +43,14 @@ def current_stock_quantities(current: DataFrame, by: Sequence[str] = ()) -> Data
 
 
 def grid_quantities(history: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-null quantities each listing needs prices at: its breaks and its current stocks."""
-    both = history_break_quantities(history, by).unionByName(current_stock_quantities(current, by))
-    return both.where(F.col("quantity").isNotNull()).distinct()
+    """Distinct non-null quantities each listing needs prices at: its breaks and its current stocks.
+
+    Both sources are united before one deduplication, so the grid costs a
+    single aggregation with map-side combining.
+    """
+    breaks = history.select(*by, *LISTING, F.explode(F.transform("ladder", lambda t: t["quantity"])).alias("quantity"))
+    stocks = current.select(*by, *LISTING, F.col("stock").alias("quantity"))
+    return breaks.unionByName(stocks).where(F.col("quantity").isNotNull()).distinct()
 
 
 def quantity_grid(history: DataFrame, current: DataFrame) -> DataFrame:

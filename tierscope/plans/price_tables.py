@@ -29,6 +29,13 @@ class PriceTables:
         self.lookback = lookback
         self._latest = latest
 
+    @classmethod
+    def from_clean(cls, clean: DataFrame, **options) -> "PriceTables":
+        """Tables over offers that are already cleaned, such as a stored cleaned table."""
+        tables = cls(clean, **options)
+        tables.__dict__["clean"] = clean
+        return tables
+
     @cached_property
     def clean(self) -> DataFrame:
         return clean_offers(self.offers)
