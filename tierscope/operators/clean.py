@@ -30,19 +30,20 @@ def derive_offer_labels(offers: DataFrame) -> DataFrame:
     """Add region, half, month_no, round_no and listing_key, then fill missing labels.
 
     The listing key is built from the raw labels before they are filled, so a
-    null, an empty and a 'null' label stay three listings.
+    null, an empty and a 'null' label stay three listings. The date is parsed
+    once in its own projection and the rounds derive from it.
     """
-    day = observation_date(F.col("observed_on"))
-    half = half_of_month(day)
-    derived = offers.withColumns(
+    dated = offers.withColumn("__day", observation_date(F.col("observed_on")))
+    day = F.col("__day")
+    halves = dated.withColumn("half", half_of_month(day))
+    derived = halves.withColumns(
         {
             "region": region_of(F.col("stock_note")),
-            "half": half,
             "month_no": F.month(day),
-            "round_no": round_of(F.month(day), half),
+            "round_no": round_of(F.month(day), F.col("half")),
             "listing_key": listing_key(),
         }
-    )
+    ).drop("__day")
     return derived.withColumns({c: fill_unspecified(F.col(c)) for c in FILLED_LABELS})
 
 

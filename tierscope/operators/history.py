@@ -58,23 +58,35 @@ def quantity_grid(history: DataFrame, current: DataFrame) -> DataFrame:
     return history.select(*KEPT).join(grid_quantities(history, current), LISTING, "inner")
 
 
-def priced_grid(history: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def priced_grid(history: DataFrame, is_current: Column, by: Sequence[str] = ()) -> DataFrame:
     """History offers priced at their listing's grid quantities, purchasable points only.
 
     Offers are reduced to their distinct point-deciding columns before the
     grid join, so repeats and identical re-scrapes are priced once and every
-    (offer, quantity) pair is already unique.
+    (offer, quantity) pair is already unique. The current offers, those
+    meeting ``is_current``, are part of the history, so one explode of the
+    reduced offers yields both the break quantities and the current stock
+    levels, and the grid and the offers share one exchange.
     """
     offers = history.select(*by, *HISTORY_OFFER).distinct()
-    grid = offers.join(grid_quantities(offers, current, by), [*by, *LISTING], "inner")
+    needs = F.concat(
+        F.transform("ladder", lambda t: t["quantity"]),
+        F.when(is_current, F.array(F.col("stock"))).otherwise(F.array().cast("array<bigint>")),
+    )
+    quantities = (
+        offers.select(*by, *LISTING, F.explode(needs).alias("quantity"))
+        .where(F.col("quantity").isNotNull())
+        .distinct()
+    )
+    grid = offers.join(quantities, [*by, *LISTING], "inner")
     price = price_at("ladder", "quantity")
     keep = purchasable(price, F.col("quantity"), F.col("stock"), F.col("min_qty"))
     return grid.select(*by, *HISTORY_OFFER, price.alias("price"), "quantity").where(keep)
 
 
-def history_price_points(history: DataFrame, current: DataFrame) -> DataFrame:
+def history_price_points(history: DataFrame, latest: Column | int) -> DataFrame:
     """Last-quarter offers priced on their listing's shared quantity grid."""
-    return priced_grid(history, current)
+    return priced_grid(history, F.col("round_no") == _lit(latest))
 
 
 def _ranges(points: DataFrame, by: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
@@ -107,6 +119,5 @@ def backfill_price_ranges(kept: DataFrame, lookback: int = LOOKBACK_ROUNDS) -> D
     spread = kept.select(
         *KEPT, F.explode(F.sequence(F.col("round_no"), F.col("round_no") + lookback)).alias("as_of_round")
     ).join(rounds, "as_of_round", "inner")
-    current = spread.where(F.col("round_no") == F.col("as_of_round"))
-    points = priced_grid(spread, current, ["as_of_round"])
+    points = priced_grid(spread, F.col("round_no") == F.col("as_of_round"), ["as_of_round"])
     return price_ranges(points, ["as_of_round"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.functions.ladder import first_price_rise, ladder_max, ladder_median
+from tierscope.functions.ladder import first_price_rise, nearest_rank_element, tier_prices
 from tierscope.functions.quantiles import approx_quantile_stats, nearest_rank_stats
 from tierscope.schema import KEPT, MARKET, QUOTE
 
@@ -28,8 +28,22 @@ SCORE_COLUMNS = QUOTE + ["market_median", "quote_median", "quote_max", "ratio",
 
 
 def with_quote_prices(df: DataFrame) -> DataFrame:
-    """Add quote_median and quote_max read from each row's ladder."""
-    return df.withColumns({"quote_median": ladder_median("ladder"), "quote_max": ladder_max("ladder")})
+    """Add quote_median and quote_max read from each row's ladder.
+
+    The sorted prices are computed once in their own projection and both
+    statistics read them.
+    """
+    prices = F.col("__prices")
+    return (
+        df.withColumn("__prices", tier_prices("ladder"))
+        .withColumns(
+            {
+                "quote_median": nearest_rank_element(prices, 0.5),
+                "quote_max": F.get(prices, F.size(prices) - 1),
+            }
+        )
+        .drop("__prices")
+    )
 
 
 def quote_price_stats(clean: DataFrame) -> DataFrame:

@@ -39,23 +39,16 @@ def price_table_paths(out_dir: str) -> dict[str, str]:
     return {name: os.path.join(out_dir, name) for name in (AUDIT, CURRENT, RANGES)}
 
 
-def collect_latest_round(tables: PriceTables) -> int | None:
-    """The latest round as one value on the driver, so later plans use it as a literal."""
-    return tables.clean.agg(F.max("round_no")).first()[0]
-
-
 def build_price_tables(spark: SparkSession, offers_path: str, out_dir: str, **options) -> dict[str, str]:
     """Clean offers, drop outlier quotes, and write the audit, current prices and ranges.
 
-    Market medians and the window's kept offers feed more than one table, so
-    they are persisted for the run (lost blocks are recomputed from lineage)
-    and released at the end.
+    Market medians feed all three tables, so they are checkpointed once to the
+    shared folder. The window's kept offers feed two, so they are persisted for
+    the run (lost blocks are recomputed from lineage) and released at the end.
     """
-    offers = read_offers(spark, offers_path)
-    latest = collect_latest_round(PriceTables(offers, **options))
-    tables = PriceTables(offers, latest=latest if latest is not None else F.lit(None).cast("int"), **options)
+    tables = PriceTables(read_offers(spark, offers_path), **options)
     paths = price_table_paths(out_dir)
-    medians = tables.medians.persist(StorageLevel.MEMORY_AND_DISK)
+    tables.checkpoint_medians()
     kept = tables.kept_window.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_parquet(tables.audit, paths[AUDIT])
@@ -63,7 +56,6 @@ def build_price_tables(spark: SparkSession, offers_path: str, out_dir: str, **op
         write_parquet(tables.price_ranges, paths[RANGES])
     finally:
         kept.unpersist()
-        medians.unpersist()
     return paths
 
 

@@ -20,8 +20,10 @@ from tierscope.operators.history import LOOKBACK_ROUNDS
 class PriceTables:
     """Cleaned offers through to current prices and last-quarter ranges.
 
-    ``latest`` may be given as an int (for instance collected once by a job)
-    or left to a scalar subquery over the cleaned offers.
+    ``latest`` may be given as an int or a Column. Left out, it is collected
+    once, on first use, as a single value on the driver and used as a literal:
+    every plan then filters on a constant that Catalyst folds and pushes down,
+    instead of re-planning a subquery over the cleaned offers in each branch.
     """
 
     def __init__(self, offers: DataFrame, *, lookback: int = LOOKBACK_ROUNDS, latest: Column | int | None = None):
@@ -43,7 +45,8 @@ class PriceTables:
     @property
     def latest(self) -> Column | int:
         if self._latest is None:
-            self._latest = current.latest_round_value(self.clean)
+            value = self.clean.agg(F.max("round_no")).first()[0]
+            self._latest = F.lit(None).cast("int") if value is None else int(value)
         return self._latest
 
     def _latest_col(self) -> Column:
@@ -58,6 +61,15 @@ class PriceTables:
     def medians(self) -> DataFrame:
         return outliers.market_medians(self.quotes)
 
+    def checkpoint_medians(self) -> DataFrame:
+        """Materialise the market medians in the shared checkpoint folder and use that copy.
+
+        Every later table reads the medians, so computing them once and cutting
+        their lineage also spares recomputing them when an executor is lost.
+        """
+        self.__dict__["medians"] = self.medians.checkpoint(eager=True)
+        return self.medians
+
     @cached_property
     def scores(self) -> DataFrame:
         return outliers.quote_scores(self.quotes, self.medians)
@@ -92,7 +104,7 @@ class PriceTables:
 
     @cached_property
     def history_points(self) -> DataFrame:
-        return history.history_price_points(self.history_offers, self.current_offers)
+        return history.history_price_points(self.history_offers, self.latest)
 
     @cached_property
     def price_ranges(self) -> DataFrame:
