@@ -7,6 +7,7 @@ import pytest
 from oracle import compare
 from tierscope.operators import clicks_sql as cs
 from tierscope.operators import price_sql as ps
+from tierscope.operators import trends_sql as ts
 from tierscope.plans import queries as q
 
 STATEMENTS = {
@@ -63,6 +64,8 @@ STATEMENTS = {
     "late_offers": ps.LATE_OFFERS_SQL,
     "backfill_current_prices": ps.BACKFILL_CURRENT_PRICES_SQL,
     "backfill_price_ranges": ps.BACKFILL_PRICE_RANGES_SQL,
+    "round_price_changes": ts.ROUND_PRICE_CHANGES_SQL,
+    "ladder_discount_depth": ts.LADDER_DISCOUNT_DEPTH_SQL,
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators import clean as cleaning
-from tierscope.operators import clicks, compare, current, history, outliers, report
+from tierscope.operators import clicks, compare, current, history, outliers, report, trends
 from tierscope.plans import jobs
 from tierscope.plans.price_tables import PriceTables
 from tierscope.plans.workspace import output_dir
@@ -210,6 +210,14 @@ def backfill_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backfill_price_ranges(tables_of(spark, data_dir).kept)
 
 
+def round_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.round_price_changes(tables_of(spark, data_dir).history_points)
+
+
+def ladder_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.ladder_discount_depth(tables_of(spark, data_dir).current_prices)
+
+
 # Comparisons and listings
 
 
