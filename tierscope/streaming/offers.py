@@ -75,6 +75,7 @@ class RoundState:
         self.root = root
         self.clean = os.path.join(root, "clean_offers")
         self.scores = os.path.join(root, "quote_scores")
+        self.rounds = os.path.join(root, "rounds_seen")
         self.current = os.path.join(root, "current_prices")
         self.ranges = os.path.join(root, "price_ranges")
         self.checkpoint = os.path.join(root, "_checkpoint")
@@ -124,11 +125,15 @@ def maintain_price_tables(
             cleaned.unpersist()
         if not touched:
             return
+        # One tiny row per touched round and batch: the latest round is read
+        # from these instead of listing every file of the cleaned offers.
+        seen = spark.createDataFrame([(r,) for r in touched], "round_no int")
+        write_batch(seen, state.rounds, batch_id)
         if audit:
             # Every touched round has quotes, so each of its partitions is rewritten whole.
             tables = PriceTables.from_clean(_clean_rows(spark, state, touched))
             replace_partitions(tables.scores, state.scores, "round_no")
-        latest = _clean_rows(spark, state).agg(F.max("round_no")).first()[0]
+        latest = spark.read.parquet(state.rounds).agg(F.max("round_no")).first()[0]
         if latest is None:
             return
         window = list(range(latest - lookback, latest + 1))
