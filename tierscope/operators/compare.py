@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.schema import CURRENT_POINT, LISTING, RANGE_STATS
+from tierscope.schema import CURRENT_POINT, LISTING, LISTING_KEYS, RANGE_STATS
 
 
 def current_with_history(points: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each current price point beside its listing's last-quarter range at the same quantity."""
-    stats = ranges.select(*LISTING, "quantity", *RANGE_STATS)
-    return points.join(stats, [*LISTING, "quantity"], "left").select(*CURRENT_POINT, *RANGE_STATS)
+    """Each current price point beside its listing's last-quarter range at the same quantity.
+
+    Both inputs grow with the feed and are built from exploded ladders, whose
+    sizes static estimates miss, so the join is a sort-merge join.
+    """
+    stats = ranges.select(*LISTING, "quantity", *RANGE_STATS).hint("merge")
+    keys = [LISTING_KEYS[0], "quantity", *LISTING_KEYS[1:]]
+    return points.join(stats, keys, "left").select(*CURRENT_POINT, *RANGE_STATS)
 
 
 def current_vs_range(with_history: DataFrame) -> DataFrame:
@@ -31,10 +36,14 @@ def current_vs_range(with_history: DataFrame) -> DataFrame:
 
 def listings_without_current_price(ranges: DataFrame, points: DataFrame, history: DataFrame) -> DataFrame:
     """Listings with a last-quarter range but no current price point, and their last round."""
-    ranged = ranges.select(*LISTING).distinct()
-    priced = points.select(*LISTING).distinct()
-    last = history.groupBy(*LISTING).agg(F.max("round_no").alias("last_round"))
-    return ranged.join(priced, LISTING, "left_anti").join(last, LISTING, "inner").select(*LISTING, "last_round")
+    ranged = ranges.select(*LISTING_KEYS).distinct()
+    priced = points.select(*LISTING_KEYS).distinct().hint("merge")
+    last = history.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("last_round"))
+    return (
+        ranged.join(priced, LISTING_KEYS, "left_anti")
+        .join(last, LISTING_KEYS, "inner")
+        .select(*LISTING, "last_round")
+    )
 
 
 def listing_lifecycle(kept: DataFrame, latest: Column | int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.ladder import ladder_points, price_at, purchasable
-from tierscope.schema import CURRENT_POINT, KEPT, LISTING
+from tierscope.schema import CURRENT_POINT, KEPT, LISTING, LISTING_KEYS
 
 # Order sizes at which ladders are evaluated by default.
 DEFAULT_QUANTITIES = (1, 10, 100, 1000, 10000)
@@ -143,8 +143,8 @@ def cheapest_current_offers(points: DataFrame) -> DataFrame:
 
 def last_round_offers(kept: DataFrame) -> DataFrame:
     """Each listing's kept offers from the last round it appeared in."""
-    last = kept.groupBy(*LISTING).agg(F.max("round_no").alias("__last"))
-    return kept.join(last, LISTING, "inner").where(F.col("round_no") == F.col("__last")).select(*KEPT)
+    last = kept.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("__last"))
+    return kept.join(last, LISTING_KEYS, "inner").where(F.col("round_no") == F.col("__last")).select(*KEPT)
 
 
 def last_known_prices(kept: DataFrame) -> DataFrame:
@@ -159,9 +159,9 @@ def merge_last_known(stored: DataFrame | None, incoming: DataFrame) -> DataFrame
     round again, or rounds in any order, gives the same table.
     """
     both = incoming if stored is None else stored.select(*CURRENT_POINT).unionByName(incoming.select(*CURRENT_POINT))
-    last = both.groupBy(*LISTING).agg(F.max("round_no").alias("__last"))
+    last = both.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("__last"))
     return (
-        both.join(last, LISTING, "inner")
+        both.join(last, LISTING_KEYS, "inner")
         .where(F.col("round_no") == F.col("__last"))
         .select(*CURRENT_POINT)
         .distinct()

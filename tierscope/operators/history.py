@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierscope.functions.ladder import price_at, purchasable
 from tierscope.functions.quantiles import approx_quantile_stats, nearest_rank_stats
-from tierscope.schema import KEPT, LISTING, RANGE_STATS
+from tierscope.schema import KEPT, LISTING, LISTING_KEYS, RANGE_STATS
 
 # The window is the latest round and this many rounds before it.
 LOOKBACK_ROUNDS = 6
@@ -58,27 +58,41 @@ def quantity_grid(history: DataFrame, current: DataFrame) -> DataFrame:
     return history.select(*KEPT).join(grid_quantities(history, current), LISTING, "inner")
 
 
-def priced_grid(history: DataFrame, is_current: Column, by: Sequence[str] = ()) -> DataFrame:
-    """History offers priced at their listing's grid quantities, purchasable points only.
+def distinct_offers(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """History offers reduced to their distinct point-deciding columns, with the quote maximum.
 
-    Offers are reduced to their distinct point-deciding columns before the
-    grid join, so repeats and identical re-scrapes are priced once and every
-    (offer, quantity) pair is already unique. The current offers, those
-    meeting ``is_current``, are part of the history, so one explode of the
-    reduced offers yields both the break quantities and the current stock
-    levels, and the grid and the offers share one exchange.
+    Repeats and identical re-scrapes collapse; the quote maximum is a function
+    of the ladder, so carrying it splits no group.
+    """
+    return history.select(*by, *HISTORY_OFFER, "quote_max").distinct()
+
+
+def priced_grid(offers: DataFrame, is_current: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct history offers priced at their listing's grid quantities, purchasable points only.
+
+    ``offers`` come from :func:`distinct_offers`, so every (offer, quantity)
+    pair is unique. The current offers, those meeting ``is_current``, are part
+    of the history, so one explode of the offers yields both the break
+    quantities and the current stock levels, and the grid and the offers share
+    one exchange.
+
+    Both sides of the grid join grow with the feed and come out of explodes,
+    whose sizes Spark's static estimates do not track, so the join is pinned
+    to a sort-merge join: it shuffles both sides on the listing and lets
+    adaptive execution split a hot listing, rather than trusting an estimate
+    to broadcast ladders.
     """
-    offers = history.select(*by, *HISTORY_OFFER).distinct()
     needs = F.concat(
         F.transform("ladder", lambda t: t["quantity"]),
         F.when(is_current, F.array(F.col("stock"))).otherwise(F.array().cast("array<bigint>")),
     )
+    keys = [*LISTING_KEYS[:1], *by, *LISTING_KEYS[1:]]
     quantities = (
-        offers.select(*by, *LISTING, F.explode(needs).alias("quantity"))
+        offers.select(*keys, F.explode(needs).alias("quantity"))
         .where(F.col("quantity").isNotNull())
         .distinct()
     )
-    grid = offers.join(quantities, [*by, *LISTING], "inner")
+    grid = offers.join(quantities.hint("merge"), keys, "inner")
     price = price_at("ladder", "quantity")
     keep = purchasable(price, F.col("quantity"), F.col("stock"), F.col("min_qty"))
     return grid.select(*by, *HISTORY_OFFER, price.alias("price"), "quantity").where(keep)
@@ -86,16 +100,16 @@ def priced_grid(history: DataFrame, is_current: Column, by: Sequence[str] = ())
 
 def history_price_points(history: DataFrame, latest: Column | int) -> DataFrame:
     """Last-quarter offers priced on their listing's shared quantity grid."""
-    return priced_grid(history, F.col("round_no") == _lit(latest))
+    return priced_grid(distinct_offers(history), F.col("round_no") == _lit(latest))
 
 
 def _ranges(points: DataFrame, by: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
-    keys = [*by, *LISTING, "quantity"]
+    keys = [*LISTING_KEYS[:1], "quantity", *by, *LISTING_KEYS[1:]]
     if exact:
         stats = nearest_rank_stats(points, keys, "price", QUARTILES, moments=MOMENTS)
     else:
         stats = approx_quantile_stats(points, keys, "price", QUARTILES, accuracy=accuracy, moments=MOMENTS)
-    return stats.select(*keys, *RANGE_STATS)
+    return stats.select(*by, *LISTING, "quantity", *RANGE_STATS)
 
 
 def price_ranges(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,5 +133,6 @@ def backfill_price_ranges(kept: DataFrame, lookback: int = LOOKBACK_ROUNDS) -> D
     spread = kept.select(
         *KEPT, F.explode(F.sequence(F.col("round_no"), F.col("round_no") + lookback)).alias("as_of_round")
     ).join(rounds, "as_of_round", "inner")
-    points = priced_grid(spread, F.col("round_no") == F.col("as_of_round"), ["as_of_round"])
+    by = ["as_of_round"]
+    points = priced_grid(distinct_offers(spread, by), F.col("round_no") == F.col("as_of_round"), by)
     return price_ranges(points, ["as_of_round"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierscope.operators.compare import carrier_counts
 from tierscope.operators.current import watch_match
-from tierscope.schema import CURRENT_POINT, LISTING, RANGE_STATS
+from tierscope.schema import CURRENT_POINT, LISTING, LISTING_KEYS, RANGE_STATS
 
 PAIR = ["part", "manufacturer"]
 CURVE_POINT = ["quantity", "price", "stock", "min_price", "median_price", "max_price"]
@@ -59,7 +59,8 @@ def popular_parts_report(points: DataFrame, ranges: DataFrame, top: DataFrame) -
     """
     current = popular_current_prices(points, top)
     history = popular_price_ranges(ranges, top).drop("click_count")
-    return current.join(history, [*LISTING, "quantity"], "left").select(*REPORT_COLUMNS)
+    keys = [LISTING_KEYS[0], "quantity", *LISTING_KEYS[1:]]
+    return current.join(history, keys, "left").select(*REPORT_COLUMNS)
 
 
 def _curves(rows: DataFrame, extra: list[str]) -> DataFrame:

@@ -98,13 +98,21 @@ class PriceTables:
     def history_offers(self) -> DataFrame:
         return history.history_offers(self.kept_window, self.latest, self.lookback)
 
+    @cached_property
+    def window_offers(self) -> DataFrame:
+        """Distinct kept offers of the window; current prices and the history grid both read
+        them, so one exchange serves both."""
+        return history.distinct_offers(self.history_offers)
+
     @cached_property
     def current_prices(self) -> DataFrame:
-        return current.current_prices(self.current_offers)
+        """Current points from the distinct window offers of the latest round; repeated
+        offers give the same points, so deduplicating them first changes nothing."""
+        return current.current_prices(self.window_offers.where(F.col("round_no") == self._latest_col()))
 
     @cached_property
     def history_points(self) -> DataFrame:
-        return history.history_price_points(self.history_offers, self.latest)
+        return history.priced_grid(self.window_offers, F.col("round_no") == self._latest_col())
 
     @cached_property
     def price_ranges(self) -> DataFrame:

@@ -71,6 +71,20 @@ LISTING = [
     "listing_key",
 ]
 
+# The listing columns in the order joins, groupings and windows use them: the
+# most selective first, so sorts on them mostly resolve on the first column.
+LISTING_KEYS = [
+    "listing_key",
+    "part",
+    "manufacturer",
+    "distributor",
+    "region",
+    "item_no",
+    "package_type",
+    "custom_date_code",
+    "date_code",
+]
+
 # A market is the peer group a quote is compared with.
 MARKET = ["region", "round_no", "part", "manufacturer"]
 
