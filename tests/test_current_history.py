@@ -114,3 +114,15 @@ def test_price_at_quantities(spark):
     t = _tables(spark)
     got = {(r.quantity, r.unit_price, r.buyable) for r in current.price_at_quantities(t.current_offers).collect()}
     assert got == {(1, 2.5, True), (10, 2.5, True), (100, 1.25, False), (1000, 1.25, False), (10000, 1.25, False)}
+
+
+def test_report_case_folding_option(spark):
+    from builders import click, clicks_df
+    from tierscope.operators import clicks, report
+
+    t = _tables(spark)
+    top = clicks.top_clicked_parts(clicks.click_totals(clicks_df(spark, [click(part="pn-1", manufacturer="M1", clicks=4)])))
+    assert report.popular_parts_report(t.current_prices, t.price_ranges, top).count() == 0
+    folded = report.popular_parts_report(t.current_prices, t.price_ranges, top, fold_case=True).collect()
+    assert {r.quantity for r in folded} == {1, 25, 50} and all(r.click_count == 4 for r in folded)
+    assert all(r.median_price is not None for r in folded)

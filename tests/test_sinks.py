@@ -53,3 +53,17 @@ def test_other_kind_writes_both(spark, scratch):
 def test_missing_saved_table_fails_clearly(spark, scratch):
     with pytest.raises(FileNotFoundError, match="top parts"):
         read_saved_table(spark, os.path.join(scratch, "absent"), "top parts")
+
+
+def test_year_and_month_folder_readers(spark, scratch):
+    from builders import click, clicks_df, offer, offers_df
+    from tierscope.sources.tables import read_offers_of_year, read_site_month
+
+    year = os.path.join(scratch, "2024")
+    offers_df(spark, [offer()]).write.parquet(os.path.join(year, "01"))
+    offers_df(spark, [offer(), offer()]).write.parquet(os.path.join(year, "02"))
+    offers_df(spark, [offer()]).write.parquet(os.path.join(year, "extra"))
+    assert read_offers_of_year(spark, year).count() == 3
+    month = os.path.join(scratch, "clicks", "2024", "05")
+    clicks_df(spark, [click(), click(site="Main"), click(site="other")]).write.parquet(month)
+    assert read_site_month(spark, os.path.join(scratch, "clicks"), "2024/05", "main").count() == 1

@@ -18,8 +18,14 @@ CURVE_POINT = ["quantity", "price", "stock", "min_price", "median_price", "max_p
 CARRIERS = ["number_of_carrier", "number_of_mfr"]
 
 
-def _top(top: DataFrame) -> DataFrame:
-    return F.broadcast(top.select(*PAIR, "click_count"))
+def _top(top: DataFrame, fold_case: bool = False) -> DataFrame:
+    """The top list, broadcast: its size is bounded by its ``top_k`` limit.
+
+    Click part numbers are matched as written; ``fold_case`` upper-cases them
+    first, as offers' part numbers are, so lower-case clicks find their offers.
+    """
+    part = F.upper("part").alias("part") if fold_case else F.col("part")
+    return F.broadcast(top.select(part, "manufacturer", "click_count"))
 
 
 def carrier_counts_for(points: DataFrame, parts: DataFrame) -> DataFrame:
@@ -28,10 +34,11 @@ def carrier_counts_for(points: DataFrame, parts: DataFrame) -> DataFrame:
     return carrier_counts(points.join(wanted, "part", "left_semi"))
 
 
-def popular_current_prices(points: DataFrame, top: DataFrame) -> DataFrame:
-    """Current points of the top pairs, exact case, with click totals and carrier counts."""
-    matched = points.join(_top(top), PAIR, "inner")
-    counts = carrier_counts_for(points, F.broadcast(top.select("part")))
+def popular_current_prices(points: DataFrame, top: DataFrame, fold_case: bool = False) -> DataFrame:
+    """Current points of the top pairs, exact case unless ``fold_case``, with click totals and carrier counts."""
+    pairs = _top(top, fold_case)
+    matched = points.join(pairs, PAIR, "inner")
+    counts = carrier_counts_for(points, pairs.select("part"))
     return (
         matched.join(counts, "part", "left")
         .select(*CURRENT_POINT, "click_count", *CARRIERS)
@@ -39,10 +46,10 @@ def popular_current_prices(points: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-def popular_price_ranges(ranges: DataFrame, top: DataFrame) -> DataFrame:
-    """Last-quarter ranges of the top pairs, exact case, with click totals."""
+def popular_price_ranges(ranges: DataFrame, top: DataFrame, fold_case: bool = False) -> DataFrame:
+    """Last-quarter ranges of the top pairs, exact case unless ``fold_case``, with click totals."""
     return (
-        ranges.join(_top(top), PAIR, "inner")
+        ranges.join(_top(top, fold_case), PAIR, "inner")
         .select(*LISTING, "quantity", *RANGE_STATS, "click_count")
         .distinct()
     )
@@ -51,14 +58,14 @@ def popular_price_ranges(ranges: DataFrame, top: DataFrame) -> DataFrame:
 REPORT_COLUMNS = CURRENT_POINT + ["click_count"] + CARRIERS + RANGE_STATS
 
 
-def popular_parts_report(points: DataFrame, ranges: DataFrame, top: DataFrame) -> DataFrame:
+def popular_parts_report(points: DataFrame, ranges: DataFrame, top: DataFrame, fold_case: bool = False) -> DataFrame:
     """Each top pair's current points beside their last-quarter range and carrier counts.
 
     Ranges match on the listing and quantity only, so a null click total
     never loses its history.
     """
-    current = popular_current_prices(points, top)
-    history = popular_price_ranges(ranges, top).drop("click_count")
+    current = popular_current_prices(points, top, fold_case)
+    history = popular_price_ranges(ranges, top, fold_case).drop("click_count")
     keys = [LISTING_KEYS[0], "quantity", *LISTING_KEYS[1:]]
     return current.join(history, keys, "left").select(*REPORT_COLUMNS)
 

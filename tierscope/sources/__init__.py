@@ -11,6 +11,8 @@ from tierscope.sources.sinks import (
 )
 from tierscope.sources.tables import (
     read_offers,
+    read_offers_of_year,
+    read_site_month,
     read_part_watchlist,
     read_site_clicks,
     stream_offers,
@@ -19,6 +21,8 @@ from tierscope.sources.tables import (
 
 __all__ = [
     "read_offers",
+    "read_offers_of_year",
+    "read_site_month",
     "read_site_clicks",
     "read_part_watchlist",
     "stream_offers",

@@ -37,11 +37,30 @@ def read_offers(spark: SparkSession, path: str, rename: dict[str, str] | None =
     return _read(spark, path, OFFERS, rename)
 
 
+def read_offers_of_year(spark: SparkSession, year_root: str, rename: dict[str, str] | None = None) -> DataFrame:
+    """All offers of one year stored as two-character sub-folders (one per day or month) of ``year_root``.
+
+    The sub-folders are read as one table; no column is derived from the path.
+    """
+    return read_offers(spark, os.path.join(year_root, "??"), rename)
+
+
 def read_site_clicks(spark: SparkSession, path: str, rename: dict[str, str] | None = None) -> DataFrame:
     """Monthly click records from Parquet at ``path``."""
     return _read(spark, path, SITE_CLICKS, rename)
 
 
+def read_site_month(
+    spark: SparkSession, clicks_root: str, month: str, site: str, rename: dict[str, str] | None = None
+) -> DataFrame:
+    """Click records of one ``yyyy/MM`` folder under ``clicks_root``, kept for one site.
+
+    The site filter is pushed into the Parquet scan.
+    """
+    rows = read_site_clicks(spark, os.path.join(clicks_root, month), rename)
+    return rows.where(F.col("site") == site)
+
+
 def read_part_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The parts a user wants priced, with the order size of interest."""
     return spark.read.schema(PART_WATCHLIST).parquet(path)
