@@ -42,6 +42,7 @@ def test_half_month_rounds(spark):
 
 
 def test_malformed_dates_give_null_rounds(spark):
+    # Malformed dates made up for the test.
     for day in ["2024/03/12", "12-03-2024", "2024-13-01", "2024-02-30", "", None, "2024-03-1", "2024-03-01x", "2024-03-01\n"]:
         row = _one(spark, observed_on=day)
         assert row is not None and (row.half, row.month_no, row.round_no) == (None, None, None), day
@@ -86,6 +87,7 @@ def test_repeats_kept(spark):
 
 
 def test_validate_reasons_in_order(spark):
+    # Broken rows made up for the test: bad dates, blank parts, empty and invalid ladders.
     rows = [
         offer(observed_on="bad", part=" ", ladder=[]),
         offer(ladder=ladder((None, 1.0))),

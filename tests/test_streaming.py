@@ -10,8 +10,9 @@ from tierscope.streaming import clicks as click_streams
 from tierscope.streaming import offers as offer_streams
 from tierscope.streaming.tables import read_batches
 
-# Three deliveries in arrival order; the last one carries a late offer for round 9
-# that changes that market's median, and a repeated row.
+# Three deliveries in arrival order, made up for the test; the last one carries
+# late offers for round 9 that change that market's median, and a repeated row.
+# The second holds a malformed date and a blank part number.
 DELIVERIES = [
     [
         offer(observed_on="2024-05-02", distributor="D1", ladder=ladder((1, 1.0))),

@@ -3,7 +3,7 @@
 ``data_dir`` holds the feed's tables as ``offers.parquet``,
 ``site_clicks.parquet`` and ``part_watchlist.parquet``. Queries that write
 tables put them under the shared folder named by ``spark.checkpoint.dir``
-and return the rows the contract names, read back where the job reads back.
+and return the rows the query describes, read back where the job reads back.
 """
 
 from __future__ import annotations
