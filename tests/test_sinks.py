@@ -67,3 +67,25 @@ def test_year_and_month_folder_readers(spark, scratch):
     month = os.path.join(scratch, "clicks", "2024", "05")
     clicks_df(spark, [click(), click(site="Main"), click(site="other")]).write.parquet(month)
     assert read_site_month(spark, os.path.join(scratch, "clicks"), "2024/05", "main").count() == 1
+
+
+def test_report_run_needs_saved_top_parts(spark, data_root, scratch):
+    from tierscope.plans import jobs
+    from tierscope.sources.tables import table_path
+
+    offers = table_path(os.path.join(data_root, "sf0.001"), "offers")
+    with pytest.raises(FileNotFoundError, match="top parts"):
+        jobs.run_price_report(spark, offers, scratch, os.path.join(scratch, "no_top_parts"))
+    assert not os.path.exists(os.path.join(scratch, jobs.CURRENT))
+
+
+def test_price_job_rerun_replaces_tables(spark, data_root, scratch):
+    from tierscope.plans import jobs
+    from tierscope.sources.tables import table_path
+
+    offers = table_path(os.path.join(data_root, "sf0.001"), "offers")
+    first = jobs.build_price_tables(spark, offers, scratch)
+    counts = {k: spark.read.parquet(v).count() for k, v in first.items()}
+    again = jobs.build_price_tables(spark, offers, scratch)
+    assert {k: spark.read.parquet(v).count() for k, v in again.items()} == counts
+    assert all(os.path.exists(os.path.join(v, "_SUCCESS")) for v in again.values())
