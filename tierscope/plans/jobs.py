@@ -7,6 +7,9 @@ a stop rewrites every table whole from the same input.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -45,20 +48,34 @@ def build_price_tables(spark: SparkSession, offers_path: str, out_dir: str, **op
     Market medians feed all three tables, so they are checkpointed once to the
     shared folder. The window's kept offers feed two, so they are persisted for
     the run (lost blocks are recomputed from lineage) and released at the end.
+    The three tables are independent, so their writes are submitted as
+    concurrent Spark jobs and fill the cluster while one job's stages are
+    narrow.
     """
     tables = PriceTables(read_offers(spark, offers_path), **options)
     paths = price_table_paths(out_dir)
     tables.checkpoint_medians()
+    tables.resolve_latest()
     kept = tables.kept_window.persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = {AUDIT: tables.audit, CURRENT: tables.current_prices, RANGES: tables.price_ranges}
     try:
-        write_parquet(tables.audit, paths[AUDIT])
-        write_parquet(tables.current_prices, paths[CURRENT])
-        write_parquet(tables.price_ranges, paths[RANGES])
+        run_concurrently(*[partial(write_parquet, df, paths[name]) for name, df in outputs.items()])
     finally:
         kept.unpersist()
     return paths
 
 
+def run_concurrently(*writes: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and return their results.
+
+    Plans are built before the writes start, so the threads only submit jobs;
+    the first failure is re-raised after every write has ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
+
+
 def part_sample_paths(out_dir: str, month: str, top_k: int, size: int) -> tuple[str, str]:
     """Folders of the top parts and category samples of one month, under ``yyyyMM``."""
     folder = os.path.join(out_dir, "part_samples_" + month.replace("/", ""))
@@ -78,8 +95,10 @@ def build_part_samples(
     """Write the month's most-clicked pairs and a seeded row sample per category; return both folders."""
     month_clicks = clicks.site_month_clicks(read_site_clicks(spark, clicks_path), month, site)
     top_path, sample_path = part_sample_paths(out_dir, month, top_k, size)
-    write_parquet(clicks.top_clicked_parts(clicks.click_totals(month_clicks), top_k), top_path)
-    write_parquet(clicks.category_row_samples(month_clicks, size, seed), sample_path)
+    run_concurrently(
+        partial(write_parquet, clicks.top_clicked_parts(clicks.click_totals(month_clicks), top_k), top_path),
+        partial(write_parquet, clicks.category_row_samples(month_clicks, size, seed), sample_path),
+    )
     return top_path, sample_path
 
 
@@ -112,8 +131,11 @@ def export_price_tables_avro(spark: SparkSession, offers_path: str, out_dir: str
     """Write current prices and price ranges as Snappy Avro folders."""
     tables = PriceTables(read_offers(spark, offers_path), **options)
     paths = {CURRENT: os.path.join(out_dir, CURRENT + "_avro"), RANGES: os.path.join(out_dir, RANGES + "_avro")}
-    write_avro(tables.current_prices, paths[CURRENT])
-    write_avro(tables.price_ranges, paths[RANGES])
+    tables.resolve_latest()
+    run_concurrently(
+        partial(write_avro, tables.current_prices, paths[CURRENT]),
+        partial(write_avro, tables.price_ranges, paths[RANGES]),
+    )
     return paths
 
 
@@ -130,8 +152,10 @@ def split_validated(spark: SparkSession, offers_path: str, validated_path: str,
     every row lands in exactly one of the two.
     """
     offers = read_offers(spark, offers_path)
-    write_parquet(passing_offers(offers), validated_path)
-    write_parquet(validate_offers(offers), quarantine_path)
+    run_concurrently(
+        partial(write_parquet, passing_offers(offers), validated_path),
+        partial(write_parquet, validate_offers(offers), quarantine_path),
+    )
     return validated_path, quarantine_path
 
 

@@ -49,6 +49,10 @@ class PriceTables:
             self._latest = F.lit(None).cast("int") if value is None else int(value)
         return self._latest
 
+    def resolve_latest(self) -> Column | int:
+        """Fix the latest round now, before several threads build plans from these tables."""
+        return self.latest
+
     def _latest_col(self) -> Column:
         v = self.latest
         return v if isinstance(v, Column) else F.lit(v)
