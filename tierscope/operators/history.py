@@ -125,14 +125,18 @@ def approx_price_ranges(points: DataFrame, by: Sequence[str] = (), accuracy: int
 def backfill_price_ranges(kept: DataFrame, lookback: int = LOOKBACK_ROUNDS) -> DataFrame:
     """Price ranges as they stood at every round, each round in turn taken as the latest.
 
-    Each kept offer is assigned to the ``lookback + 1`` as-of rounds whose
-    window holds it, restricted to rounds that have kept offers; stock levels
-    come from the as-of round itself. One keyed pipeline computes all rounds.
+    Kept offers are reduced to distinct offers first, then each is assigned to
+    the ``lookback + 1`` as-of rounds whose window holds it, restricted to
+    rounds that have kept offers; stock levels come from the as-of round
+    itself. Deduplicating before the spread keeps the widest aggregation at
+    the size of the input rather than seven times it, and one keyed pipeline
+    computes every round.
     """
-    rounds = kept.select(F.col("round_no").alias("as_of_round")).distinct()
-    spread = kept.select(
-        *KEPT, F.explode(F.sequence(F.col("round_no"), F.col("round_no") + lookback)).alias("as_of_round")
+    offers = distinct_offers(kept)
+    rounds = offers.select(F.col("round_no").alias("as_of_round")).distinct()
+    spread = offers.select(
+        "*", F.explode(F.sequence(F.col("round_no"), F.col("round_no") + lookback)).alias("as_of_round")
     ).join(rounds, "as_of_round", "inner")
     by = ["as_of_round"]
-    points = priced_grid(distinct_offers(spread, by), F.col("round_no") == F.col("as_of_round"), by)
-    return price_ranges(points, ["as_of_round"])
+    points = priced_grid(spread, F.col("round_no") == F.col("as_of_round"), by)
+    return price_ranges(points, by)
