@@ -66,6 +66,7 @@ STATEMENTS = {
     "backfill_price_ranges": ps.BACKFILL_PRICE_RANGES_SQL,
     "round_price_changes": ts.ROUND_PRICE_CHANGES_SQL,
     "ladder_discount_depth": ts.LADDER_DISCOUNT_DEPTH_SQL,
+    "distributor_share": ts.DISTRIBUTOR_SHARE_SQL,
 }
 
 

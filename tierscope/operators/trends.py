@@ -76,3 +76,39 @@ def ladder_discount_depth(points: DataFrame) -> DataFrame:
         hi.alias("price_at_largest"),
         F.try_divide(F.lit(100.0) * (lo - hi), lo).alias("discount_pct"),
     )
+
+
+SHARE_COLUMNS = [
+    "part",
+    "manufacturer",
+    "distributor",
+    "points",
+    "share_of_points",
+    "cheapest_points",
+    "share_of_cheapest",
+]
+
+
+def distributor_share(points: DataFrame, cheapest: DataFrame) -> DataFrame:
+    """Per part and manufacturer, each distributor's share of the current points and of the
+    quantities at which it offers the lowest price.
+
+    ``points`` are current price points and ``cheapest`` the cheapest current
+    offers. Counts are aggregated per distributor before the per-part totals,
+    so the window over a part holds one row per distributor.
+    """
+    pair = ["part", "manufacturer"]
+    held = points.groupBy(*pair, "distributor").agg(F.count(F.lit(1)).alias("points"))
+    wins = cheapest.groupBy(*pair, "distributor").agg(F.count(F.lit(1)).alias("cheapest_points"))
+    both = held.join(wins, [*pair, "distributor"], "left").withColumn(
+        "cheapest_points", F.coalesce("cheapest_points", F.lit(0).cast("long"))
+    )
+    w = Window.partitionBy(*pair)
+    return both.select(
+        *pair,
+        "distributor",
+        "points",
+        (F.col("points") / F.sum("points").over(w)).alias("share_of_points"),
+        "cheapest_points",
+        F.try_divide(F.col("cheapest_points").cast("double"), F.sum("cheapest_points").over(w)).alias("share_of_cheapest"),
+    )

@@ -24,3 +24,17 @@ LADDER_DISCOUNT_DEPTH_SQL = price_query(
         min({{'quantity': quantity, 'price': price}}) AS lo, max({{'quantity': quantity, 'price': price}}) AS hi
       FROM current_prices GROUP BY {LISTING_SQL}, round_no, min_qty, order_multiple, stock, quote_max)"""
 )
+
+DISTRIBUTOR_SHARE_SQL = price_query(
+    """SELECT h.part, h.manufacturer, h.distributor, h.points,
+      h.points / sum(h.points) OVER (PARTITION BY h.part, h.manufacturer) AS share_of_points,
+      coalesce(w.cheapest_points, 0) AS cheapest_points,
+      coalesce(w.cheapest_points, 0) / nullif(sum(coalesce(w.cheapest_points, 0)) OVER (PARTITION BY h.part, h.manufacturer), 0)
+        AS share_of_cheapest
+    FROM (SELECT part, manufacturer, distributor, count(*) AS points FROM current_prices GROUP BY ALL) h
+    LEFT JOIN (
+      SELECT part, manufacturer, distributor, count(*) AS cheapest_points FROM (
+        SELECT *, row_number() OVER (PARTITION BY part, manufacturer, quantity ORDER BY price, distributor, listing_key) AS rn
+        FROM current_prices) WHERE rn = 1 GROUP BY ALL) w
+      ON h.part = w.part AND h.manufacturer = w.manufacturer AND h.distributor = w.distributor"""
+)

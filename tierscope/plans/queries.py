@@ -218,6 +218,11 @@ def ladder_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.ladder_discount_depth(tables_of(spark, data_dir).current_prices)
 
 
+def distributor_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = tables_of(spark, data_dir).current_prices
+    return trends.distributor_share(points, current.cheapest_current_offers(points))
+
+
 # Comparisons and listings
 
 
