@@ -14,7 +14,6 @@ from functools import partial
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierscope.operators import clicks, report
 from tierscope.operators.clean import passing_offers, validate_offers
