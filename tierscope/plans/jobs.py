@@ -19,6 +19,7 @@ from tierscope.operators import clicks, report
 from tierscope.operators.clean import passing_offers, validate_offers
 from tierscope.operators.current import merge_last_known
 from tierscope.plans.price_tables import PriceTables
+from tierscope.plans.workspace import shared_root
 from tierscope.schema import CURRENT_POINT
 from tierscope.sources.sinks import (
     read_avro,
@@ -168,6 +169,7 @@ def merge_last_known_table(spark: SparkSession, table_path: str, incoming: DataF
         stored = spark.read.parquet(table_path).select(*CURRENT_POINT)
     except AnalysisException:
         stored = None
+    shared_root(spark)
     merged = merge_last_known(stored, incoming).checkpoint(eager=True)
     write_parquet(merged, table_path)
     return spark.read.parquet(table_path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierscope.operators import compare, current, history, outliers
 from tierscope.operators.clean import clean_offers
 from tierscope.operators.history import LOOKBACK_ROUNDS
+from tierscope.plans.workspace import shared_root
 
 
 class PriceTables:
@@ -71,6 +72,7 @@ class PriceTables:
         Every later table reads the medians, so computing them once and cutting
         their lineage also spares recomputing them when an executor is lost.
         """
+        shared_root(self.offers.sparkSession)
         self.__dict__["medians"] = self.medians.checkpoint(eager=True)
         return self.medians
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return root.rstrip("/")
+def _configured(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is configured."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    root = _configured(spark)
     if not root:
         spark.sparkContext.setCheckpointDir(fallback)
         spark.conf.set(CHECKPOINT_DIR, fallback)
@@ -27,6 +25,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    A session on a local master with no folder configured gets a fresh
+    temporary one, since its only executor shares the machine; any other
+    session must name a folder every executor can reach.
+    """
+    root = _configured(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="tierscope-checkpoints-")
+    return ensure_checkpoint_dir(spark, root).rstrip("/")
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Default output folder of job ``name`` under the shared folder."""
     return f"{shared_root(spark)}/tierscope-tables/{name}"

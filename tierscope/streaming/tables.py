@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.plans.workspace import shared_root
+
 BATCH = "batch_id"
 
 
@@ -38,6 +40,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     The rows are checkpointed first, so they no longer depend on the files
     being replaced and survive the loss of an executor.
     """
+    shared_root(df.sparkSession)
     df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition_by
     ).parquet(path)
@@ -45,6 +48,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with the checkpointed rows of ``df``."""
+    shared_root(df.sparkSession)
     df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
