@@ -156,7 +156,10 @@ def merge_last_known(stored: DataFrame | None, incoming: DataFrame) -> DataFrame
     """Merge newly computed last-known points into a stored table keyed by listing.
 
     A listing's rows from a newer round replace all of its older rows; merging a
-    round again, or rounds in any order, gives the same table.
+    round again, or rounds in any order, gives the same table. The table holds
+    points only, so a listing whose newest round yields no buyable point keeps
+    its older points here; :func:`last_known_prices` computes that case from
+    the kept offers directly.
     """
     both = incoming if stored is None else stored.select(*CURRENT_POINT).unionByName(incoming.select(*CURRENT_POINT))
     last = both.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("__last"))
