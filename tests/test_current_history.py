@@ -87,6 +87,27 @@ def test_last_known_and_merge(spark):
     assert sorted(a.collect()) == sorted(b.collect()) == sorted(again.collect()) == sorted(late.collect())
 
 
+def test_merge_drops_listing_whose_newest_round_has_no_point(spark):
+    # Round 11's only tier starts above its stock, so nothing in it can be bought.
+    rows = [
+        offer(observed_on="2024-03-01", stock=200, ladder=ladder((1, 2.0))),
+        offer(observed_on="2024-06-14", stock=50, ladder=ladder((100, 2.5))),
+        offer(distributor="D9", observed_on="2024-05-15", ladder=ladder((1, 2.0))),
+    ]
+    t = _tables(spark, rows)
+    expected = sorted(current.last_known_prices(t.kept).collect())
+    assert {(r.distributor, r.round_no) for r in expected} == {("D9", 10)}
+    batches = [t.kept.where(f"round_no = {n}") for n in (5, 10, 11)]
+    for order in (batches, batches[::-1], batches + batches):
+        points, rounds = None, None
+        for kept in order:
+            rounds = current.merge_newest_rounds(rounds, current.newest_rounds(kept))
+            points = current.merge_last_known(points, current.current_prices(kept), rounds)
+        assert sorted(points.collect()) == expected
+    plain = current.merge_last_known(None, current.current_prices(t.kept))
+    assert {(r.distributor, r.round_no) for r in plain.collect()} == {("D1", 5), ("D9", 10)}
+
+
 def test_watchlist_prices(spark):
     t = _tables(spark)
     watch = watchlist_df(

@@ -89,3 +89,23 @@ def test_price_job_rerun_replaces_tables(spark, data_root, scratch):
     again = jobs.build_price_tables(spark, offers, scratch)
     assert {k: spark.read.parquet(v).count() for k, v in again.items()} == counts
     assert all(os.path.exists(os.path.join(v, "_SUCCESS")) for v in again.values())
+
+
+def test_stored_last_known_matches_query_round_by_round(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tierscope.operators import current
+    from tierscope.plans import jobs
+    from tierscope.plans.price_tables import PriceTables
+    from tierscope.sources.tables import read_offers, table_path
+
+    offers = read_offers(spark, table_path(os.path.join(data_root, "sf0.001"), "offers"))
+    kept = PriceTables(offers).kept
+    points, rounds = os.path.join(scratch, "last_known"), os.path.join(scratch, "last_known_rounds")
+    seen = [r[0] for r in kept.select("round_no").distinct().orderBy(F.desc("round_no")).collect()]
+    for n in seen + seen[:1]:
+        batch = kept.where(F.col("round_no") == n)
+        stored = jobs.merge_last_known_table(spark, points, current.current_prices(batch), batch, rounds)
+    assert sorted(stored.collect()) == sorted(current.last_known_prices(kept).collect())
+    with pytest.raises(ValueError):
+        jobs.merge_last_known_table(spark, points, current.current_prices(kept), kept)

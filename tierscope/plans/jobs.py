@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.operators import clicks, report
 from tierscope.operators.clean import passing_offers, validate_offers
-from tierscope.operators.current import merge_last_known
+from tierscope.operators.current import merge_last_known, merge_newest_rounds, newest_rounds
 from tierscope.plans.price_tables import PriceTables
 from tierscope.plans.workspace import shared_root
-from tierscope.schema import CURRENT_POINT
+from tierscope.schema import CURRENT_POINT, LISTING_KEYS
 from tierscope.sources.sinks import (
     read_avro,
     read_saved_table,
@@ -159,17 +159,40 @@ def split_validated(spark: SparkSession, offers_path: str, validated_path: str,
     return validated_path, quarantine_path
 
 
-def merge_last_known_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+def merge_last_known_table(
+    spark: SparkSession,
+    table_path: str,
+    incoming: DataFrame,
+    kept: DataFrame | None = None,
+    rounds_path: str | None = None,
+) -> DataFrame:
     """Merge new last-known points into the table at ``table_path`` and return the stored rows.
 
-    The merged rows are checkpointed to the shared checkpoint folder before the
-    table is replaced, so the write never reads the files it overwrites.
+    With ``kept`` (the kept offers ``incoming`` was computed from) and
+    ``rounds_path``, each listing's newest round seen is kept in a second table
+    at ``rounds_path``, and a listing whose newest round yields no buyable point
+    loses its older points. The merged rows are checkpointed to the shared
+    checkpoint folder before the tables are replaced, so the writes never read
+    the files they overwrite; rerunning a merge after a failure between the two
+    writes gives the same tables.
     """
-    try:
-        stored = spark.read.parquet(table_path).select(*CURRENT_POINT)
-    except AnalysisException:
-        stored = None
+    if (kept is None) != (rounds_path is None):
+        raise ValueError("kept and rounds_path go together")
+    stored = _read_or_none(spark, table_path, CURRENT_POINT)
     shared_root(spark)
-    merged = merge_last_known(stored, incoming).checkpoint(eager=True)
+    rounds = None
+    if kept is not None:
+        stored_rounds = _read_or_none(spark, rounds_path, LISTING_KEYS + ["round_no"])
+        rounds = merge_newest_rounds(stored_rounds, newest_rounds(kept)).checkpoint(eager=True)
+    merged = merge_last_known(stored, incoming, rounds).checkpoint(eager=True)
     write_parquet(merged, table_path)
+    if rounds is not None:
+        write_parquet(rounds, rounds_path)
     return spark.read.parquet(table_path)
+
+
+def _read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).select(*columns)
+    except AnalysisException:
+        return None
