@@ -43,11 +43,14 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray, heads: tuple[int, ...] = ()
+) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and where each text's words start in them.
 
     ``gaps`` tells for each byte value whether it parts words; words never
-    cross from one text into the next.
+    cross from one text into the next. For each length in ``heads`` follow the
+    hashes of the words' first bytes, 0 for words that are no longer than that.
     """
     inside = np.concatenate([[False], ~gaps[data], [False]])
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -65,7 +68,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tupl
     back = np.full(len(data) + 1, _BASE_INVERSE, dtype=np.uint64)
     back[0] = 1
     np.cumprod(back, out=back)
-    return mixed((sums[stops] - sums[starts]) * back[starts]), np.searchsorted(starts, offsets)
+    hashes = [mixed((sums[ends] - sums[starts]) * back[starts]) for ends in (stops, *(np.minimum(stops, starts + n) for n in heads))]
+    cut = [np.where(stops - starts > n, x, np.uint64(0)) for n, x in zip(heads, hashes[1:])]
+    return hashes[0], np.searchsorted(starts, offsets), *cut
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
