@@ -25,7 +25,7 @@ FOLDS = 5
 #: A word is used when its rate differs between the classes by so many standard errors.
 MIN_Z = 5.0
 MAX_WORDS = 1_000
-PENALTY = 1.0
+PENALTY = 0.05
 REJECT_FROM = 0.5
 
 #: Words also count by their first bytes, so that a stem is known in all of its forms.
