@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierscope.llm.components import components
 from tierscope.llm.tables import read_table, stored
-from tierscope.llm.words import LOWER, WHITE_SPACE, pieces, shingle_sets, word_hashes
+from tierscope.llm.words import LOWER, WHITE_SPACE, pieces, row_groups, shingle_sets, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -89,21 +89,6 @@ def mix_high(shingles: np.ndarray, factor: np.uint64) -> np.ndarray:
     return ((shingles * factor) >> np.uint64(32)).astype(np.uint32)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows with one value of ``group`` at a time, from batches sorted by it."""
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        group = rows.column("group").to_numpy()
-        cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
-        for start, stop in zip([0, *cuts[:-1]], cuts):
-            yield rows.slice(start, stop - start)
-        held = rows.slice(cuts[-1]) if len(cuts) else rows
-    if held is not None and len(held):
-        yield held
-
-
 def likely_pairs(signed: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows whose signatures may reach the threshold, and how many values are equal."""
     firsts, seconds, equal = [], [], []
@@ -162,7 +147,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_a, found_b = [], []
-        for rows in _groups(batches):
+        for rows in row_groups(batches):
             reps = rows.column("rep").to_numpy()
             signed = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint32).reshape(len(reps), VALUES)
             a, b, equal = likely_pairs(signed, least)
@@ -222,8 +207,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     ``text`` are read, so other columns cannot clash.
     """
     signed = stored(signatures(docs, words), "signatures")
-    classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("least"))
-    classes = stored(classes.select("set_key", F.col("least.doc_id").alias("rep"), "least.signature"), "distinct-sets")
+    classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "signature"))).alias("least"))
+    classes = stored(classes.where("least IS NOT NULL").select("set_key", F.col("least.doc_id").alias("rep"), "least.signature"), "distinct-sets")
     width = 4 * BAND_VALUES
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
     buckets = _in_parts(classes.select(F.explode(keys).alias("band"), "rep"), "band")
@@ -242,7 +227,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = classes.select("class_key", F.coalesce("root", "rep").alias("root"))
     component = F.coalesce("root", "doc_id")
     return signed.join(classes, F.col("set_key") == F.col("class_key"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 

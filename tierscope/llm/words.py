@@ -95,3 +95,18 @@ def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, words: int) -> tuple[np
     fresh[1:] = (shingles[1:] != shingles[:-1]) | (texts[1:] != texts[:-1])
     shingles, texts = shingles[fresh], texts[fresh]
     return shingles, np.searchsorted(texts, np.arange(len(counts) + 1))
+
+
+def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows with one value of ``group`` at a time, from batches sorted by it."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        group = rows.column("group").to_numpy()
+        cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
+        for start, stop in zip([0, *cuts[:-1]], cuts):
+            yield rows.slice(start, stop - start)
+        held = rows.slice(cuts[-1]) if len(cuts) else rows
+    if held is not None and len(held):
+        yield held
