@@ -28,7 +28,8 @@ from tierscope.llm.tables import read_table, scratch_path, with_total_before
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-BLOCK_IDS = 4096
+#: Ids in a block at most; a small frame has shorter blocks, so that there are many to code in step.
+BLOCK_IDS, LEAST_BLOCK_IDS, BLOCKS = 2048, 256, 256
 #: A frame is closed once it has so many ids; a longer document makes a longer frame.
 FRAME_IDS = 1 << 22
 #: Ids must be below 2 to this power.
@@ -93,17 +94,23 @@ class Models:
         self.before[0, :n] = ids
 
 
+def block_length(total: int) -> int:
+    """Ids in each block of a frame, by the frame's size."""
+    return min(BLOCK_IDS, max(LEAST_BLOCK_IDS, total // BLOCKS))
+
+
 def encode_blocks(ids: np.ndarray) -> list[tuple[bytes, int]]:
-    """(payload, checksum) of each block of ``BLOCK_IDS`` ids."""
+    """(payload, checksum) of each block of a frame."""
+    block = block_length(len(ids))
     if len(ids) and int(ids.max()) >> ID_BITS:
         raise ValueError(f"ids must be below {1 << ID_BITS}")
-    lanes = -(-len(ids) // BLOCK_IDS)
-    padded = np.zeros(lanes * BLOCK_IDS, dtype=np.int64)
+    lanes = -(-len(ids) // block)
+    padded = np.zeros(lanes * block, dtype=np.int64)
     padded[: len(ids)] = ids
-    steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK_IDS).T)
+    steps = np.ascontiguousarray(padded.reshape(lanes, block).T)
     models = Models(lanes)
     low, size = np.zeros(lanes, dtype=U), np.full(lanes, 1 << 48, dtype=U)
-    words, used = np.zeros((2 * BLOCK_IDS + 3, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+    words, used = np.zeros((2 * block + 3, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
 
     def put(lane: np.ndarray, start: np.ndarray, width: np.ndarray, bits: np.ndarray) -> None:
         part = size[lane] >> bits
@@ -115,8 +122,8 @@ def encode_blocks(ids: np.ndarray) -> list[tuple[bytes, int]]:
         low[full] = (low[full] & LOW) << U(16)
         size[full] <<= U(16)
 
-    short = len(ids) - (lanes - 1) * BLOCK_IDS
-    for step in range(BLOCK_IDS if lanes > 1 else len(ids)):
+    short = len(ids) - (lanes - 1) * block
+    for step in range(block if lanes > 1 else len(ids)):
         n = lanes if step < short else lanes - 1
         now = steps[step, :n]
         models.predict(n, step)
@@ -137,17 +144,17 @@ def encode_blocks(ids: np.ndarray) -> list[tuple[bytes, int]]:
     for k in range(int(used.max(initial=0)) - 1, 0, -1):
         words[k - 1] += words[k] >> 16
     packed = np.ascontiguousarray(words.T).astype("<u2")
-    parts = [ids[i : i + BLOCK_IDS].astype("<u4") for i in range(0, len(ids), BLOCK_IDS)]
+    parts = [ids[i : i + block].astype("<u4") for i in range(0, len(ids), block)]
     return [(packed[i, : used[i]].tobytes(), zlib.crc32(part)) for i, part in enumerate(parts)]
 
 
 def decode_blocks(payloads: list[bytes], checksums: list[int], total: int) -> np.ndarray:
     """The ``total`` ids of a frame's blocks; a block that does not match its checksum is an error."""
-    lanes = len(payloads)
+    lanes, block = len(payloads), block_length(total)
     words = np.zeros((lanes, max((len(x) for x in payloads), default=0) // 2 + 2), dtype=U)
     for i, payload in enumerate(payloads):
         words[i, : len(payload) // 2] = np.frombuffer(payload, dtype="<u2")
-    models, out = Models(lanes), np.zeros((BLOCK_IDS, lanes), dtype=np.int64)
+    models, out = Models(lanes), np.zeros((block, lanes), dtype=np.int64)
     code = (words[:, 0] << U(32)) | (words[:, 1] << U(16)) | words[:, 2] if lanes else words[:, 0]
     size, used = np.full(lanes, 1 << 48, dtype=U), np.full(lanes, 3)
 
@@ -159,8 +166,8 @@ def decode_blocks(payloads: list[bytes], checksums: list[int], total: int) -> np
         used[full] += 1
         size[full] <<= U(16)
 
-    short = total - (lanes - 1) * BLOCK_IDS
-    for step in range(BLOCK_IDS if lanes > 1 else total):
+    short = total - (lanes - 1) * block
+    for step in range(block if lanes > 1 else total):
         n = lanes if step < short else lanes - 1
         models.predict(n, step)
         part = size[:n] >> U(16)
@@ -187,7 +194,7 @@ def decode_blocks(payloads: list[bytes], checksums: list[int], total: int) -> np
         out[step, :n] = now
     ids = np.ascontiguousarray(out.T).reshape(-1)[:total].astype("<u4")
     for i, checksum in enumerate(checksums):
-        if zlib.crc32(ids[i * BLOCK_IDS : (i + 1) * BLOCK_IDS]) != checksum:
+        if zlib.crc32(ids[i * block : (i + 1) * block]) != checksum:
             raise ValueError(f"block {i} does not match its checksum")
     return ids
 

@@ -111,9 +111,8 @@ def likely_pairs(signed: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.n
 def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Labels after linking rows a and b; a label is its component's first row."""
     while len(a):
-        low = np.minimum(labels[a], labels[b])
-        np.minimum.at(labels, labels[a], low)
-        np.minimum.at(labels, labels[b], low)
+        # Only roots are hooked, so no earlier link is lost.
+        np.minimum.at(labels, np.maximum(labels[a], labels[b]), np.minimum(labels[a], labels[b]))
         while (labels != labels[labels]).any():
             labels = labels[labels]
         a, b = a[apart := labels[a] != labels[b]], b[apart]
