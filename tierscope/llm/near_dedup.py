@@ -68,10 +68,10 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             sizes, keys, signed = [], [], []
             for _, shingles, firsts in _sets(batch.column("text"), words):
                 values = np.empty((len(firsts) - 1, VALUES), dtype=np.uint32)
-                padded = np.append(shingles, np.uint64(0))
                 for k, factor in enumerate(_FACTORS):
-                    least = np.minimum.reduceat(mix_high(padded, factor), firsts[:-1])
-                    values[:, k] = least
+                    # One more value, the largest, lets texts without shingles at the end have a place.
+                    hashed = np.append(mix_high(shingles, factor), np.uint32(0xFFFFFFFF))
+                    values[:, k] = np.minimum.reduceat(hashed, firsts[:-1])
                 sizes.append(np.diff(firsts))
                 for i, (start, stop) in enumerate(zip(firsts[:-1], firsts[1:])):
                     some = stop > start
