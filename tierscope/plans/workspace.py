@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,5 +42,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Default output folder of job ``name`` under the shared folder."""
-    return f"{shared_root(spark)}/tierscope-tables/{name}"
+    """A new output folder for one run of job ``name`` under the shared folder."""
+    return f"{shared_root(spark)}/tierscope-tables/{name}-{uuid.uuid4().hex[:12]}"
