@@ -7,6 +7,7 @@ import random
 import re
 import sys
 
+import duckdb
 import numpy as np
 import pytest
 import tiktoken
@@ -16,7 +17,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [sys.path[0], os.environ
 
 from tierscope.llm.byte_bpe import RANKS_FILE, SPLIT, load_encoder, token_digests
 from tierscope.llm.edit_counts import TokenTree, count_after_edits, load_counter
-from tierscope.llm.exact_dedup import exact_duplicates
+from tierscope.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, exact_duplicates_of_documents
 from tierscope.llm.host_rules import quality_verdicts
 from tierscope.llm.id_coder import TOKENIZER_FILE, decode_blocks, encode_blocks, read_ids, write_ids
 from tierscope.llm.main_text import extract_main_text, main_text
@@ -226,3 +227,11 @@ def test_toxicity_on_unseen_documents(spark):
     labels = spark.createDataFrame([(i, i % 2, int(i % 5 == 0)) for i in range(300)], "doc_id bigint, quality int, toxic int")
     found = {r.doc_id: r.rejected for r in judged_by_labels(docs, labels).collect()}
     assert found == {i: i % 5 == 0 and i < 600 for i in range(602)}
+
+
+def test_exact_duplicates_match_statement(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{path}/documents.parquet')")
+    expected = sorted(con.execute(EXACT_DUPLICATES_SQL).fetchall())
+    assert sorted(map(tuple, exact_duplicates_of_documents(spark, path).collect())) == expected
