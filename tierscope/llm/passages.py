@@ -26,8 +26,8 @@ from tierscope.llm.tables import read_table, stored
 from tierscope.llm.words import mixed, pieces, row_groups
 
 LENGTH = 50
-#: Bytes of the substrings whose hashes choose anchors.
-GRAM = 16
+#: Bytes of the substrings whose hashes choose anchors, a multiple of 8.
+GRAM = 32
 CHUNK_BYTES = 1 << 22
 #: Text whose anchors, and whose strings, meet in one group.
 ANCHOR_GROUP_BYTES, STRING_GROUP_BYTES = 1 << 26, 1 << 23
@@ -88,7 +88,11 @@ class Chunk:
             if starts <= 0:
                 continue
             eight = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
-            least = mixed(eight[: 8 - GRAM] * np.uint64(0x9E3779B97F4A7C15) + eight[GRAM - 8 :])
+            grams = len(data) - GRAM + 1
+            least = eight[:grams]
+            for ahead in range(8, GRAM, 8):
+                least = least * np.uint64(0x9E3779B97F4A7C15) + eight[ahead : ahead + grams]
+            least = mixed(least)
             width = 1
             while 2 * width <= LENGTH - GRAM + 1:
                 least = np.minimum(least[:-width], least[width:])

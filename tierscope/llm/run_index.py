@@ -39,7 +39,7 @@ class RunLengthIndex:
         self.runs = by_char
         self.text = np.append(text - n, np.full(length + 1, -1))
         # Rows with equal first bytes form a class; a class knows its smallest owner.
-        new = np.concatenate([[True], self._common(order[1:], order[:-1]) < length])
+        new = np.concatenate([[True], ~self._equal(strings, np.repeat(ends, sizes), order[1:], order[:-1])])
         starts = np.flatnonzero(new)
         of_row = np.repeat(owners, sizes)[order]
         self.least, self.starts = np.minimum.reduceat(of_row, starts), starts
@@ -51,23 +51,26 @@ class RunLengthIndex:
             ahead = np.zeros_like(ranks)
             ahead[:-width] = ranks[width:] + 1
             keys = ranks * (int(ranks.max()) + 2) + ahead
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             ranks = np.empty_like(order)
             ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
             width *= 2
             if width > longest or ranks[order[-1]] == len(order) - 1:
                 return order
 
-    def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes two text positions have in common, ``length`` at most."""
-        common, on = np.zeros(len(a), dtype=np.int64), np.arange(len(a))
-        for k in range(self.length):
-            x = self.text[a[on] + k]
-            on = on[(x == self.text[b[on] + k]) & (x >= 0)]
-            common[on] += 1
-            if not len(on):
-                break
-        return common
+    def _equal(self, strings: list[bytes], ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether ``length`` bytes are equal at two text positions, and none of them is past a string's end."""
+        data = b"\0".join(strings) + bytes(self.length + 8)
+        one = np.frombuffer(data, dtype=np.uint8)
+        eight = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+        on = np.flatnonzero((ends[a] - a >= self.length) & (ends[b] - b >= self.length))
+        for k in range(0, self.length - 7, 8):
+            on = on[eight[a[on] + k] == eight[b[on] + k]]
+        for k in range(self.length // 8 * 8, self.length):
+            on = on[one[a[on] + k] == one[b[on] + k]]
+        equal = np.zeros(len(a), dtype=bool)
+        equal[on] = True
+        return equal
 
     def matches(self, queries: list[bytes]) -> list[np.ndarray]:
         """For each position of each query the smallest owner of its next ``length`` bytes, or -1."""
