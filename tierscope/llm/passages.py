@@ -41,6 +41,11 @@ def _packed(x: np.ndarray, kind: str) -> bytes:
     return np.ascontiguousarray(x, dtype=kind).tobytes()
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Half of each anchor's bits: enough to sort out most strings, while the few taken for shared get compared like all others."""
+    return (anchors >> np.uint64(32)).astype(np.uint32)
+
+
 def in_chunks(docs: DataFrame) -> DataFrame:
     """Documents gathered into rows of about ``CHUNK_BYTES`` of text."""
 
@@ -125,26 +130,26 @@ def shared_anchors(chunks: DataFrame, groups: int) -> DataFrame:
                 anchor, doc = anchor[order], doc[order]
                 new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[: len(anchor)])
                 last = np.append(new[1:], len(anchor)) - 1
-                several, anchor = doc[new] != doc[last], anchor[new]
-                group = (anchor % np.uint64(groups)).astype(np.int64)
+                several, group = doc[new] != doc[last], (anchor[new] % np.uint64(groups)).astype(np.int64)
+                anchor = _short(anchor[new])
                 sets = [np.flatnonzero(group == g) for g in range(groups)]
                 yield _table(
                     {
                         "group": (list(range(groups)), pa.int64()),
                         "chunk": ([row["chunk"]] * groups, pa.int64()),
-                        "anchors": ([_packed(anchor[x], "<u8") for x in sets], pa.binary()),
+                        "anchors": ([_packed(anchor[x], "<u4") for x in sets], pa.binary()),
                         "several": ([_packed(several[x], "?") for x in sets], pa.binary()),
                     }
                 )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
-            anchors = [np.frombuffer(x.as_py(), dtype="<u8") for x in rows.column("anchors")]
+            anchors = [np.frombuffer(x.as_py(), dtype="<u4") for x in rows.column("anchors")]
             several = np.concatenate([np.frombuffer(x.as_py(), dtype="?") for x in rows.column("several")])
             every = np.concatenate(anchors)
             values, counts = np.unique(every, return_counts=True)
             shared = np.union1d(values[counts > 1], every[several])
-            own = [_packed(x[np.isin(x, shared, assume_unique=True)], "<u8") for x in anchors]
+            own = [_packed(x[np.isin(x, shared)], "<u4") for x in anchors]
             yield _table({"in_chunk": (rows.column("chunk").to_pylist(), pa.int64()), "anchors": (own, pa.binary())})
 
     sent = chunks.mapInArrow(send, "group bigint, chunk bigint, anchors binary, several binary")
@@ -162,8 +167,8 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
             for row in batch.to_pylist():
                 chunk = Chunk(row)
                 anchor, doc, start, count = chunk.stretches()
-                shared = np.sort(np.frombuffer(b"".join(row["shared"] or []), dtype="<u8"))
-                on = np.flatnonzero(np.isin(anchor, shared))
+                shared = np.frombuffer(b"".join(row["shared"] or []), dtype="<u4")
+                on = np.flatnonzero(np.isin(_short(anchor), shared))
                 cuts = -(-count[on] // MOST_STARTS)
                 part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
                 on = np.repeat(on, cuts)
