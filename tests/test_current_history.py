@@ -81,9 +81,10 @@ def test_last_known_and_merge(spark):
     assert {(r.distributor, r.round_no) for r in last} == {("D1", 11), ("D9", 10)}
     early = current.current_prices(t.kept.where("round_no = 5"))
     late = current.current_prices(t.kept.where("round_no = 11"))
-    a = current.merge_last_known(current.merge_last_known(None, early), late)
-    b = current.merge_last_known(current.merge_last_known(None, late), early)
-    again = current.merge_last_known(a, late)
+    rounds = current.newest_rounds(t.kept.where("round_no in (5, 11)"))
+    a = current.merge_last_known(current.merge_last_known(None, early, rounds), late, rounds)
+    b = current.merge_last_known(current.merge_last_known(None, late, rounds), early, rounds)
+    again = current.merge_last_known(a, late, rounds)
     assert sorted(a.collect()) == sorted(b.collect()) == sorted(again.collect()) == sorted(late.collect())
 
 
@@ -104,8 +105,6 @@ def test_merge_drops_listing_whose_newest_round_has_no_point(spark):
             rounds = current.merge_newest_rounds(rounds, current.newest_rounds(kept))
             points = current.merge_last_known(points, current.current_prices(kept), rounds)
         assert sorted(points.collect()) == expected
-    plain = current.merge_last_known(None, current.current_prices(t.kept))
-    assert {(r.distributor, r.round_no) for r in plain.collect()} == {("D1", 5), ("D9", 10)}
 
 
 def test_watchlist_prices(spark):

@@ -101,11 +101,33 @@ def test_stored_last_known_matches_query_round_by_round(spark, data_root, scratc
 
     offers = read_offers(spark, table_path(os.path.join(data_root, "sf0.001"), "offers"))
     kept = PriceTables(offers).kept
-    points, rounds = os.path.join(scratch, "last_known"), os.path.join(scratch, "last_known_rounds")
+    table = os.path.join(scratch, "last_known")
     seen = [r[0] for r in kept.select("round_no").distinct().orderBy(F.desc("round_no")).collect()]
     for n in seen + seen[:1]:
-        batch = kept.where(F.col("round_no") == n)
-        stored = jobs.merge_last_known_table(spark, points, current.current_prices(batch), batch, rounds)
+        stored = jobs.merge_last_known_table(spark, table, kept.where(F.col("round_no") == n))
     assert sorted(stored.collect()) == sorted(current.last_known_prices(kept).collect())
-    with pytest.raises(ValueError):
-        jobs.merge_last_known_table(spark, points, current.current_prices(kept), kept)
+
+
+def test_stopped_merge_loses_no_listing(spark, scratch, monkeypatch):
+    from builders import ladder, offer, offers_df
+    from tierscope.plans import jobs
+    from tierscope.plans.price_tables import PriceTables
+
+    old = [offer(distributor=d, observed_on="2024-03-01", ladder=ladder((1, 2.0))) for d in ("D1", "D2")]
+    new = [offer(distributor="D1", observed_on="2024-06-14", ladder=ladder((1, 3.0)))]
+    first, second = (PriceTables(offers_df(spark, rows)).kept for rows in (old, new))
+    table = os.path.join(scratch, "last_known")
+    jobs.merge_last_known_table(spark, table, first)
+
+    def stop_in_points(df, path, write=jobs.write_parquet):
+        if path.endswith("points"):
+            os.makedirs(os.path.join(path, "_temporary"))
+            raise RuntimeError("stopped")
+        return write(df, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_parquet", stop_in_points)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.merge_last_known_table(spark, table, second)
+    stored = jobs.merge_last_known_table(spark, table, second).collect()
+    assert {(r.distributor, r.round_no) for r in stored} == {("D1", 11), ("D2", 5)}

@@ -163,23 +163,17 @@ def merge_newest_rounds(stored: DataFrame | None, incoming: DataFrame) -> DataFr
     return both.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("round_no"))
 
 
-def merge_last_known(stored: DataFrame | None, incoming: DataFrame, rounds: DataFrame | None = None) -> DataFrame:
-    """Merge newly computed last-known points into a stored table keyed by listing.
+def merge_last_known(stored: DataFrame | None, incoming: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Merge newly computed last-known points into stored ones, keyed by listing.
 
-    A listing's rows from a newer round replace all of its older rows; merging a
-    round again, or rounds in any order, gives the same table. Without
-    ``rounds`` a listing keeps the points of its newest round that has any, so
-    a listing whose newest round yields no buyable point keeps older points.
     ``rounds`` (from :func:`merge_newest_rounds` over :func:`newest_rounds` of
     every merged batch of kept offers) names each listing's newest round seen;
-    points of any other round are dropped, so such a listing gets no rows, as
-    in :func:`last_known_prices`.
+    points of any other round are dropped. Merging a round again, or rounds in
+    any order, gives the same table, and a listing whose newest round yields no
+    buyable point gets no rows, as in :func:`last_known_prices`.
     """
     both = incoming if stored is None else stored.select(*CURRENT_POINT).unionByName(incoming.select(*CURRENT_POINT))
-    if rounds is None:
-        last = both.groupBy(*LISTING_KEYS).agg(F.max("round_no").alias("__last"))
-    else:
-        last = rounds.select(*LISTING_KEYS, F.col("round_no").alias("__last"))
+    last = rounds.select(*LISTING_KEYS, F.col("round_no").alias("__last"))
     return (
         both.join(last, LISTING_KEYS, "inner")
         .where(F.col("round_no") == F.col("__last"))

@@ -7,20 +7,20 @@ a stop rewrites every table whole from the same input.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tierscope.operators import clicks, report
 from tierscope.operators.clean import passing_offers, validate_offers
-from tierscope.operators.current import merge_last_known, merge_newest_rounds, newest_rounds
+from tierscope.operators.current import last_known_prices, merge_last_known, merge_newest_rounds, newest_rounds
 from tierscope.plans.price_tables import PriceTables
-from tierscope.plans.workspace import shared_root
-from tierscope.schema import CURRENT_POINT, LISTING_KEYS
 from tierscope.sources.sinks import (
     read_avro,
     read_saved_table,
@@ -35,6 +35,7 @@ AUDIT = "outlier_audit"
 CURRENT = "current_prices"
 RANGES = "price_ranges"
 REPORT = "popular_parts_report"
+MERGE_LOG = "merges"
 
 
 def price_table_paths(out_dir: str) -> dict[str, str]:
@@ -159,40 +160,35 @@ def split_validated(spark: SparkSession, offers_path: str, validated_path: str,
     return validated_path, quarantine_path
 
 
-def merge_last_known_table(
-    spark: SparkSession,
-    table_path: str,
-    incoming: DataFrame,
-    kept: DataFrame | None = None,
-    rounds_path: str | None = None,
-) -> DataFrame:
-    """Merge new last-known points into the table at ``table_path`` and return the stored rows.
-
-    With ``kept`` (the kept offers ``incoming`` was computed from) and
-    ``rounds_path``, each listing's newest round seen is kept in a second table
-    at ``rounds_path``, and a listing whose newest round yields no buyable point
-    loses its older points. The merged rows are checkpointed to the shared
-    checkpoint folder before the tables are replaced, so the writes never read
-    the files they overwrite; rerunning a merge after a failure between the two
-    writes gives the same tables.
+def merge_last_known_table(spark: SparkSession, table_dir: str, kept: DataFrame) -> DataFrame:
+    """Merge a batch of kept offers into the last-known prices under ``table_dir``; return the stored rows.
+
+    Each merge writes whole new tables, of each listing's newest round and of
+    its points, and then notes them in the log beside them. The newest entry in
+    the log is what counts, so a merge that stops part way changes nothing and
+    can be run again. Merges must follow each other. Tables of earlier merges
+    stay until the owner of ``table_dir`` removes them.
     """
-    if (kept is None) != (rounds_path is None):
-        raise ValueError("kept and rounds_path go together")
-    stored = _read_or_none(spark, table_path, CURRENT_POINT)
-    shared_root(spark)
-    rounds = None
-    if kept is not None:
-        stored_rounds = _read_or_none(spark, rounds_path, LISTING_KEYS + ["round_no"])
-        rounds = merge_newest_rounds(stored_rounds, newest_rounds(kept)).checkpoint(eager=True)
-    merged = merge_last_known(stored, incoming, rounds).checkpoint(eager=True)
-    write_parquet(merged, table_path)
-    if rounds is not None:
-        write_parquet(rounds, rounds_path)
-    return spark.read.parquet(table_path)
-
-
-def _read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    newest = _newest_merge(spark, table_dir)
+    stored_points, stored_rounds, number = None, None, 0
+    if newest is not None:
+        number = newest["merge_no"]
+        stored_points, stored_rounds = (spark.read.parquet(os.path.join(table_dir, newest["folder"], x)) for x in ("points", "rounds"))
+    folder = f"merge-{uuid.uuid4().hex[:12]}"
+    points_path, rounds_path = (os.path.join(table_dir, folder, x) for x in ("points", "rounds"))
+    write_parquet(merge_newest_rounds(stored_rounds, newest_rounds(kept)), rounds_path)
+    write_parquet(merge_last_known(stored_points, last_known_prices(kept), spark.read.parquet(rounds_path)), points_path)
+    entry = spark.range(1, numPartitions=1).select(F.lit(number + 1).cast("bigint").alias("merge_no"), F.lit(folder).alias("folder"))
+    entry.write.mode("append").parquet(os.path.join(table_dir, MERGE_LOG))
+    return spark.read.parquet(points_path)
+
+
+def _newest_merge(spark: SparkSession, table_dir: str) -> Row | None:
+    """The log's entry for the last complete merge; None only where none was ever completed."""
     try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+        log = spark.read.schema("merge_no bigint, folder string").parquet(os.path.join(table_dir, MERGE_LOG))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return log.orderBy(F.desc("merge_no")).first()
