@@ -146,3 +146,15 @@ def test_report_case_folding_option(spark):
     folded = report.popular_parts_report(t.current_prices, t.price_ranges, top, fold_case=True).collect()
     assert {r.quantity for r in folded} == {1, 25, 50} and all(r.click_count == 4 for r in folded)
     assert all(r.median_price is not None for r in folded)
+    both = [click(part=p, manufacturer="M1", clicks=n) for p, n in (("pn-1", 4), ("PN-1", 3))]
+    top = clicks.top_clicked_parts(clicks.click_totals(clicks_df(spark, both)))
+    joined = report.popular_parts_report(t.current_prices, t.price_ranges, top, fold_case=True).collect()
+    assert len(joined) == len(folded) and all(r.click_count == 7 for r in joined)
+
+
+def test_approx_carrier_counts_are_exact_for_few_carriers(spark):
+    from tierscope.operators.compare import approx_carrier_counts
+
+    points = spark.range(27_000).selectExpr("concat('P', id % 3000) part", "concat('D', id) distributor", "if(id % 2 = 0, '', null) manufacturer")
+    counts = approx_carrier_counts(points).groupBy("number_of_carrier").count().collect()
+    assert [tuple(r) for r in counts] == [(9, 3000)]

@@ -69,6 +69,14 @@ def test_validate_stream_routes_every_row_once(spark, scratch):
     assert good.count() + bad.count() == sum(len(d) for d in DELIVERIES)
 
 
+def test_quarantine_of_valid_offers_is_empty(spark, scratch):
+    feed, valid, quarantine, ckpt = (os.path.join(scratch, n) for n in ("feed", "valid", "quarantine", "ckpt"))
+    offers_df(spark, [offer(), offer(distributor="D2")]).write.parquet(os.path.join(feed, "1"))
+    offer_streams.stream_validate_offers(spark, feed + "/*", valid, quarantine, ckpt).awaitTermination()
+    rows = offer_streams.quarantined_offers(spark, quarantine)
+    assert rows.columns == [*OFFER_COLUMNS, "reasons"] and rows.count() == 0
+
+
 def test_maintained_price_tables_follow_late_rows(spark, scratch):
     feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
     for upto in (1, 2, 3):

@@ -65,11 +65,19 @@ def carrier_counts(points: DataFrame) -> DataFrame:
     )
 
 
-def approx_carrier_counts(points: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Carrier counts from HyperLogLog++ sketches, one per part."""
+def approx_carrier_counts(points: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Carrier counts from theta sketches, which grow with a part's carriers.
+
+    Counts up to 2 to the power ``log_entries`` are exact; larger ones have a
+    relative standard error of about 0.8 % at the default.
+    """
+
+    def count(name: str) -> Column:
+        # Sketches skip empty strings, so each value gets a character in front.
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), name), log_entries))
+
     return points.groupBy("part").agg(
-        F.approx_count_distinct("distributor", rsd).alias("number_of_carrier"),
-        F.approx_count_distinct("manufacturer", rsd).alias("number_of_mfr"),
+        count("distributor").alias("number_of_carrier"), count("manufacturer").alias("number_of_mfr")
     )
 
 

@@ -19,13 +19,15 @@ CARRIERS = ["number_of_carrier", "number_of_mfr"]
 
 
 def _top(top: DataFrame, fold_case: bool = False) -> DataFrame:
-    """The top list, broadcast: its size is bounded by its ``top_k`` limit.
+    """The top list's pairs and their clicks.
 
     Click part numbers are matched as written; ``fold_case`` upper-cases them
     first, as offers' part numbers are, so lower-case clicks find their offers.
+    Pairs that then are equal become one, with the sum of their clicks.
     """
-    part = F.upper("part").alias("part") if fold_case else F.col("part")
-    return F.broadcast(top.select(part, "manufacturer", "click_count"))
+    if not fold_case:
+        return top.select("part", "manufacturer", "click_count")
+    return top.groupBy(F.upper("part").alias("part"), "manufacturer").agg(F.sum("click_count").alias("click_count"))
 
 
 def carrier_counts_for(points: DataFrame, parts: DataFrame) -> DataFrame:

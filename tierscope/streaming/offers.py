@@ -14,11 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierscope.operators.clean import CLEAN_COLUMNS, clean_offers, with_reasons
 from tierscope.operators.history import LOOKBACK_ROUNDS
 from tierscope.plans.price_tables import PriceTables
-from tierscope.schema import OFFER_COLUMNS
+from tierscope.schema import OFFER_COLUMNS, OFFERS
 from tierscope.sources.tables import stream_offers
 from tierscope.streaming.tables import read_batches, replace_partitions, replace_table, write_batch
 
@@ -81,6 +82,12 @@ class RoundState:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
 
+def quarantined_offers(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Offers that :func:`stream_validate_offers` set aside, with their reasons; no rows while every offer is valid."""
+    schema = T.StructType([*OFFERS.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+    return spark.read.schema(schema).parquet(quarantine_path).select(*schema.names)
+
+
 def _rounds_of(df: DataFrame) -> list:
     """Distinct rounds of a micro-batch; at most the rounds of the calendar, plus null."""
     return [r[0] for r in df.select("round_no").distinct().collect()]
