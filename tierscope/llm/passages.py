@@ -46,6 +46,13 @@ def _short(anchors: np.ndarray) -> np.ndarray:
     return (anchors >> np.uint64(32)).astype(np.uint32)
 
 
+def _among(x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``x`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(x), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x
+
+
 def in_chunks(docs: DataFrame) -> DataFrame:
     """Documents gathered into rows of about ``CHUNK_BYTES`` of text."""
 
@@ -149,7 +156,7 @@ def shared_anchors(chunks: DataFrame, groups: int) -> DataFrame:
             every = np.concatenate(anchors)
             values, counts = np.unique(every, return_counts=True)
             shared = np.union1d(values[counts > 1], every[several])
-            own = [_packed(x[np.isin(x, shared)], "<u4") for x in anchors]
+            own = [_packed(x[_among(x, shared)], "<u4") for x in anchors]
             yield _table({"in_chunk": (rows.column("chunk").to_pylist(), pa.int64()), "anchors": (own, pa.binary())})
 
     sent = chunks.mapInArrow(send, "group bigint, chunk bigint, anchors binary, several binary")
@@ -167,8 +174,8 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
             for row in batch.to_pylist():
                 chunk = Chunk(row)
                 anchor, doc, start, count = chunk.stretches()
-                shared = np.frombuffer(b"".join(row["shared"] or []), dtype="<u4")
-                on = np.flatnonzero(np.isin(_short(anchor), shared))
+                shared = np.sort(np.frombuffer(b"".join(row["shared"] or []), dtype="<u4"))
+                on = np.flatnonzero(_among(_short(anchor), shared))
                 cuts = -(-count[on] // MOST_STARTS)
                 part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
                 on = np.repeat(on, cuts)
