@@ -1,7 +1,7 @@
 """Reports on popular parts: current prices, ranges, curves and carrier counts.
 
-The top-clicked list is bounded by its ``top_k`` limit, so it is broadcast
-explicitly; every other join is left to Spark's size-checked planning.
+Joins with the top list are left to Spark, which broadcasts it when its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -95,9 +95,9 @@ def popular_part_curves(with_history: DataFrame, top: DataFrame) -> DataFrame:
 
 def top_parts_without_offers(top: DataFrame, points: DataFrame) -> DataFrame:
     """Top pairs with no current point, and whether upper-casing the part would find one."""
-    pairs = F.broadcast(top.select(*PAIR).distinct())
+    pairs = top.select(*PAIR).distinct()
     present = points.select(*PAIR).join(pairs, PAIR, "left_semi").distinct()
-    folded_pairs = F.broadcast(top.select(F.upper("part").alias("part"), "manufacturer").distinct())
+    folded_pairs = top.select(F.upper("part").alias("part"), "manufacturer").distinct()
     folded = (
         points.select(*PAIR)
         .join(folded_pairs, PAIR, "left_semi")
