@@ -41,6 +41,15 @@ def _packed(x: np.ndarray, kind: str) -> bytes:
     return np.ascontiguousarray(x, dtype=kind).tobytes()
 
 
+def _squeezed(x: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences of neighbours."""
+    return zstandard.compress(_packed(np.diff(x, prepend=0), "<i8"), 1)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), dtype="<i8"))
+
+
 def _short(anchors: np.ndarray) -> np.ndarray:
     """Half of each anchor's bits: enough to sort out most strings, while the few taken for shared get compared like all others."""
     return (anchors >> np.uint64(32)).astype(np.uint32)
@@ -163,7 +172,7 @@ def shared_anchors(chunks: DataFrame, groups: int) -> DataFrame:
     return sent.repartition("group").sortWithinPartitions("group").mapInArrow(choose, "in_chunk bigint, anchors binary")
 
 
-STRINGS = "group bigint, chunk bigint, strings array<binary>, anchors binary, which binary, docs binary, places binary"
+STRINGS = "group bigint, chunk bigint, strings binary, lengths binary, anchors binary, which binary, docs binary, places binary"
 
 
 def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataFrame:
@@ -194,11 +203,12 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
                         {
                             "group": ([group[own[0]]], pa.int64()),
                             "chunk": ([chunk.number], pa.int64()),
-                            "strings": ([list(known)], pa.list_(pa.binary())),
-                            "anchors": ([_packed(anchor[own][firsts], "<u8")], pa.binary()),
-                            "which": ([_packed(which, "<i4")], pa.binary()),
-                            "docs": ([_packed(doc[own], "<i8")], pa.binary()),
-                            "places": ([_packed(start[own], "<i8")], pa.binary()),
+                            "strings": ([zstandard.compress(b"".join(known), 1)], pa.binary()),
+                            "lengths": ([_squeezed([len(x) for x in known])], pa.binary()),
+                            "anchors": ([_packed(_short(anchor[own][firsts]), "<u4")], pa.binary()),
+                            "which": ([_squeezed(which)], pa.binary()),
+                            "docs": ([_squeezed(doc[own])], pa.binary()),
+                            "places": ([_squeezed(start[own])], pa.binary()),
                         }
                     )
 
@@ -206,18 +216,19 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
         for rows in row_groups(batches):
             rows = rows.to_pylist()
             known: dict[bytes, int] = {}
-            which, docs = [], [np.frombuffer(r["docs"], dtype="<i8") for r in rows]
+            which, docs = [], [_restored(r["docs"]) for r in rows]
             anchors: list[int] = []
             for r in rows:
-                own = np.array([known.setdefault(x, len(known)) for x in r["strings"]], dtype=np.int64)
-                of_string = np.frombuffer(r["anchors"], dtype="<u8")
+                text, ends = zstandard.decompress(r["strings"]), np.cumsum(_restored(r["lengths"])).tolist()
+                own = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)], dtype=np.int64)
+                of_string = np.frombuffer(r["anchors"], dtype="<u4")
                 anchors += of_string[own >= len(anchors)].tolist()
-                which.append(own[np.frombuffer(r["which"], dtype="<i4")])
+                which.append(own[_restored(r["which"])])
             strings = list(known)
             least = np.full(len(strings), np.iinfo(np.int64).max)
             np.minimum.at(least, np.concatenate(which), np.concatenate(docs))
             # A string that is alone with its anchor can share its parts with no other string.
-            _, inverse, counts = np.unique(np.array(anchors, dtype=np.uint64), return_inverse=True, return_counts=True)
+            _, inverse, counts = np.unique(np.array(anchors), return_inverse=True, return_counts=True)
             starts = [None] * len(strings)
             several = np.flatnonzero(counts[inverse] > 1)
             if len(several):
@@ -228,7 +239,7 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
             flat = np.concatenate([np.full(n, d) if s is None else s for s, n, d in zip(starts, sizes, least)])
             firsts = np.cumsum(sizes) - sizes
             for r, own, doc in zip(rows, which, docs):
-                place, n = np.frombuffer(r["places"], dtype="<i8"), sizes[own]
+                place, n = _restored(r["places"]), sizes[own]
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 earlier = flat[np.repeat(firsts[own], n) + step] < np.repeat(doc, n)
                 at = np.unique((np.repeat(place, n) + step)[earlier])
