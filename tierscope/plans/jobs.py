@@ -43,9 +43,14 @@ def price_table_paths(out_dir: str) -> dict[str, str]:
     return {name: os.path.join(out_dir, name) for name in (AUDIT, CURRENT, RANGES)}
 
 
-def build_price_tables(spark: SparkSession, offers_path: str, out_dir: str, **options) -> dict[str, str]:
+def build_price_tables(
+    spark: SparkSession, offers_path: str, out_dir: str, rename: dict[str, str] | None = None, **options
+) -> dict[str, str]:
     """Clean offers, drop outlier quotes, and write the audit, current prices and ranges.
 
+    ``rename`` maps the feed's column names to those of the offers schema;
+    ``options`` are those of :class:`PriceTables`.
+
     Market medians feed all three tables, so they are checkpointed once to the
     shared folder. The window's kept offers feed two, so they are persisted for
     the run (lost blocks are recomputed from lineage) and released at the end.
@@ -53,7 +58,7 @@ def build_price_tables(spark: SparkSession, offers_path: str, out_dir: str, **op
     concurrent Spark jobs and fill the cluster while one job's stages are
     narrow.
     """
-    tables = PriceTables(read_offers(spark, offers_path), **options)
+    tables = PriceTables(read_offers(spark, offers_path, rename), **options)
     paths = price_table_paths(out_dir)
     tables.checkpoint_medians()
     tables.resolve_latest()

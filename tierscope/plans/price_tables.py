@@ -25,10 +25,20 @@ class PriceTables:
     once, on first use, as a single value on the driver and used as a literal:
     every plan then filters on a constant that Catalyst folds and pushes down,
     instead of re-planning a subquery over the cleaned offers in each branch.
+    ``limits`` are the outlier thresholds of :func:`outliers.is_kept` and
+    :func:`outliers.is_audited`, where they differ from the defaults.
     """
 
-    def __init__(self, offers: DataFrame, *, lookback: int = LOOKBACK_ROUNDS, latest: Column | int | None = None):
+    def __init__(
+        self,
+        offers: DataFrame,
+        *,
+        lookback: int = LOOKBACK_ROUNDS,
+        latest: Column | int | None = None,
+        limits: dict[str, float] | None = None,
+    ):
         self.offers = offers
+        self.limits = limits or {}
         self.lookback = lookback
         self._latest = latest
 
@@ -39,6 +49,16 @@ class PriceTables:
         tables.__dict__["clean"] = clean
         return tables
 
+    def only_parts(self, parts: DataFrame) -> "PriceTables":
+        """The same tables for the part numbers in ``parts`` alone, scored and priced without the rest.
+
+        Markets and listings never span parts, so the rows left are unchanged;
+        the latest round is still that of all offers.
+        """
+        wanted = parts.select(F.col("part").alias("__wanted")).distinct()
+        clean = self.clean.join(wanted, F.col("part") == F.col("__wanted"), "left_semi")
+        return PriceTables.from_clean(clean, lookback=self.lookback, latest=self.latest, limits=self.limits)
+
     @cached_property
     def clean(self) -> DataFrame:
         return clean_offers(self.offers)
@@ -82,19 +102,19 @@ class PriceTables:
 
     @cached_property
     def audit(self) -> DataFrame:
-        return outliers.outlier_audit(self.scores)
+        return outliers.outlier_audit(self.scores, **self.limits)
 
     @cached_property
     def kept(self) -> DataFrame:
         """Kept offers of every round."""
-        return outliers.kept_offers(self.clean, self.medians)
+        return outliers.kept_offers(self.clean, self.medians, **self.limits)
 
     @cached_property
     def kept_window(self) -> DataFrame:
         """Kept offers of the history window only; markets never span rounds, so
         cutting the cleaned offers first leaves every window quote's score unchanged."""
         window = self.clean.where(F.col("round_no") >= self._latest_col() - self.lookback)
-        return outliers.kept_offers(window, self.medians)
+        return outliers.kept_offers(window, self.medians, **self.limits)
 
     @cached_property
     def current_offers(self) -> DataFrame:

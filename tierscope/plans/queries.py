@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators import clean as cleaning
-from tierscope.operators import clicks, compare, current, history, outliers, report, trends
+from tierscope.operators import clicks, compare, current, history, outliers, report, supply, trends
 from tierscope.plans import jobs
 from tierscope.plans.price_tables import PriceTables
-from tierscope.plans.workspace import output_dir
+from tierscope.plans.workspace import output_dir, shared_root
 from tierscope.operators.arrival import late_offers as find_late_offers
 from tierscope.sources.sinks import read_avro, write_csv
 from tierscope.sources.tables import read_offers, read_part_watchlist, read_site_clicks, table_path
@@ -43,6 +43,12 @@ def top_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.top_clicked_parts(clicks.click_totals(month_clicks_of(spark, data_dir)))
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it in several places."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 # Offer cleaning and validation
 
 
@@ -228,6 +234,27 @@ def distributor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.distributor_share(points, current.cheapest_current_offers(points))
 
 
+# Supply
+
+
+def stock_depletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.stock_depletion(offers_of(spark, data_dir))
+
+
+def demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    clicked = read_site_clicks(spark, table_path(data_dir, "site_clicks"))
+    return supply.demand_and_supply(clicked, tables_of(spark, data_dir).clean)
+
+
+def distributor_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.distributor_curves(tables_of(spark, data_dir).current_offers)
+
+
+def part_number_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    clicked = read_site_clicks(spark, table_path(data_dir, "site_clicks"))
+    return supply.part_number_crosswalk(offers_of(spark, data_dir), clicked, watchlist_of(spark, data_dir))
+
+
 # Comparisons and listings
 
 
@@ -297,19 +324,24 @@ def build_part_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.popular_current_prices(tables_of(spark, data_dir).current_prices, top_of(spark, data_dir))
+    top = computed(top_of(spark, data_dir))
+    return report.popular_current_prices(tables_of(spark, data_dir).only_parts(top).current_prices, top)
 
 
 def popular_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.popular_price_ranges(tables_of(spark, data_dir).price_ranges, top_of(spark, data_dir))
+    top = computed(top_of(spark, data_dir))
+    return report.popular_price_ranges(tables_of(spark, data_dir).only_parts(top).price_ranges, top)
 
 
 def popular_part_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.popular_part_curves(tables_of(spark, data_dir).current_with_history, top_of(spark, data_dir))
+    top = computed(top_of(spark, data_dir))
+    return report.popular_part_curves(tables_of(spark, data_dir).only_parts(top).current_with_history, top)
 
 
 def price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.price_curves(tables_of(spark, data_dir).current_with_history, watchlist_of(spark, data_dir))
+    watchlist = watchlist_of(spark, data_dir)
+    tables = tables_of(spark, data_dir).only_parts(watchlist.select(F.upper("part").alias("part")))
+    return report.price_curves(tables.current_with_history, watchlist)
 
 
 def top_parts_without_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,9 +349,9 @@ def top_parts_without_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_parts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_of(spark, data_dir)
-    samples = clicks.category_part_samples(month_clicks_of(spark, data_dir))
-    rows = report.sampled_parts_report(samples, t.current_with_history, t.current_prices)
+    samples = computed(clicks.category_part_samples(month_clicks_of(spark, data_dir)))
+    t = tables_of(spark, data_dir).only_parts(samples)
+    rows = computed(report.sampled_parts_report(samples, t.current_with_history, t.current_prices))
     out = output_dir(spark, "sampled_parts_report")
     write_csv(rows, os.path.join(out, "sampled_parts_report"))
     return rows
