@@ -219,6 +219,19 @@ def test_main_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()} == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_main_text_without_article():
+    menu, footer = "<nav><a href=/>Home</a></nav>", "<footer>Our address</footer>"
+    links = "<ul><li><a href=/a>News</a><li><a href=/b>Weather</a></ul>"
+    polish = "Stary młyn stoi nad rzeką od wielu lat i nikt już nie pamięta jego budowniczych."
+    chinese = "河边的老磨坊已经有一百多年的历史，村里的人都说那里的风景在秋天最美丽，游客也越来越多。"
+    english = "The mill is by the river and it was there before the town had a name."
+    for lines in ([polish], [chinese], ["Rain.", "Then sun."], ["The mill", "By A. Miller", english, "It stands.", "Go and see."], [polish, "Old mill", english]):
+        body = "".join(f"<p>{x}</p>" for x in lines)
+        for before, after in ((menu, footer), (links, links), (menu + links, links + footer)):
+            assert main_text(f"<body>{before}<div>{body}</div>{after}</body>") == "\n".join(lines)
+    assert main_text(f"<body><p>{english}</p>{links}<p>All rights reserved</p></body>") == english
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Made-up texts in which two invented words, "glorb" and "snark", stand for insults."""
     r = random.Random(4)

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,8 @@ STOP_WORDS = frozenset(
 
 MAX_LINK_SHARE = 0.5
 MIN_WORDS, MIN_STOP_SHARE = 10, 0.1
+#: As long as ``MIN_WORDS`` words, for scripts that write no spaces.
+MIN_LETTERS = 40
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -112,31 +115,30 @@ class _Blocks(HTMLParser):
 
 
 def judge(blocks: list[Block]) -> None:
-    """Decide every block that is not decided yet."""
-    has_article = any(b.section and b.good is None for b in blocks)
-    for b in blocks:
-        if b.good is not None:
-            continue
-        words = _LETTERS.findall(b.text.lower())
-        if (has_article and not b.section) or b.link_chars > MAX_LINK_SHARE * len(b.text.replace(" ", "")):
+    """Decide every block that is not decided yet.
+
+    Blocks that their element excludes say nothing about their neighbours, and
+    text without known stop words may be in any language, so neither of them
+    takes a page's text away.
+    """
+    blocks = [b for b in blocks if b.good is None]
+    has_article, long = any(b.section for b in blocks), set()
+    for i, b in enumerate(blocks):
+        words, letters = _LETTERS.findall(b.text.lower()), len(b.text.replace(" ", ""))
+        if (has_article and not b.section) or b.link_chars > MAX_LINK_SHARE * letters:
             b.good = False
         elif len(words) >= MIN_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
             b.good = True
-    near: list[tuple[int, bool] | None] = [None] * len(blocks)
-    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
-        last: tuple[int, int, bool] | None = None
-        for i in order:
-            b = blocks[i]
-            if b.good is not None:
-                # What lies outside the main text says nothing about its neighbours in an article.
-                last = (i, b.section, b.good) if b.good or not b.section else last
-            elif last and last[1] == b.section:
-                distance = abs(i - last[0])
-                if near[i] is None or distance < near[i][0] or (distance == near[i][0] and last[2]):
-                    near[i] = (distance, last[2])
-    for b, nearest in zip(blocks, near):
-        if b.good is None:
-            b.good = nearest[1] if nearest else b.section > 0
+        elif len(words) >= MIN_WORDS or letters >= MIN_LETTERS:
+            long.add(i)
+    some_text = bool(long) or any(b.good for b in blocks)
+    runs = [(good, list(run)) for good, run in groupby(enumerate(blocks), key=lambda x: x[1].good)]
+    for at, (good, run) in enumerate(runs):
+        if good is None:
+            # Short blocks go only where lists of links, or the page's ends, enclose them.
+            beside = any(near for near, _ in runs[max(0, at - 1) : at + 2]) or any(i in long for i, _ in run)
+            for _, b in run:
+                b.good = beside or b.section > 0 or not some_text
 
 
 def main_text(html: str | None) -> str:
