@@ -232,6 +232,27 @@ def test_main_text_without_article():
     assert main_text(f"<body><p>{english}</p>{links}<p>All rights reserved</p></body>") == english
 
 
+def test_main_text_in_elements_with_telling_names():
+    text = "The mill is by the river and it was there before the town had a name."
+    comment = "I like it and you are right about the mill in the town, it was quiet."
+    article = f"<article class='post category-social'><p>{text}</p></article>"
+    comments = f"<div id=comments><article class=comment><p>{comment}</p></article></div>"
+    for page in (
+        f"<div class='content has-sidebar'>{article}</div>",
+        f"<div class='widget'>{article}</div>",
+        f"<main class=sidebar><p>{text}</p></main>",
+        f"<div class='content has-sidebar'><p>{text}</p></div>",
+        f"<main><div class=sidebar-right>{article}</div></main>",
+        f"{article}{comments}",
+        f"<main>{article}{comments}</main>",
+        f"<div><p>{text}</p></div>{comments}",
+        f"{article}<div class='site-footer'><p>{comment}</p></div><ul class='nav-menu'><li>Home</ul>",
+        f"<article><p>{text}</p><div class='social-share ad-slot'>Tell a friend</div></article>",
+    ):
+        assert main_text(f"<body>{page}</body>") == text
+    assert main_text(f"<h1>Mills</h1><article class=reply><p>{comment}</p></article>") == f"Mills\n{comment}"
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Made-up texts in which two invented words, "glorb" and "snark", stand for insults."""
     r = random.Random(4)

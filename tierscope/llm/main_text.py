@@ -33,12 +33,22 @@ OUTSIDE = frozenset(
 )
 OUTSIDE_ARTICLE = frozenset(["header"])
 ARTICLE = frozenset(["article", "main"])
-#: Words in an element's class, id or role that mark it as no main text.
+#: Names in an element's class, id or role that mark it as no main text.
 OUTSIDE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs consent cookie cookies footer menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of what others wrote, which may be articles of their own.
+OTHERS_NAMES = frozenset("comment comments disqus related replies reply".split())
+#: Words that such names are combined with, as in "comment-list"; any other word gives a name another meaning.
+NAME_PARTS = frozenset(
+    "area articles bar block body bottom box buttons container form global header inner item items left link links list main message "
+    "mobile overlay panel posts primary right secondary section site slot thread top unit wrap wrapper".split()
+)
+
+# How an element lies to the main text; the larger one counts for what it holds.
+INSIDE, FREED, NAMED, OTHERS, OTHERS_ARTICLE, NEVER = range(6)
+
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from he in is it not of on or she that the they this to was were which with you "
@@ -61,24 +71,35 @@ class Block:
     section: int  # the article it lies in, 0 for none
     link_chars: int
     good: bool | None  # None: undecided
+    place: int = INSIDE
+
+
+def place_by_name(names: str) -> int:
+    """What an element's class, id and role say; a name counts as a whole, not for a single word in it."""
+    place = INSIDE
+    for name in names.lower().split():
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if words <= OUTSIDE_NAMES | OTHERS_NAMES | NAME_PARTS:
+            place = max(place, OTHERS if words & OTHERS_NAMES else NAMED if words & OUTSIDE_NAMES else INSIDE)
+    return place
 
 
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, outside the main text, section
+        self.open: list[tuple[str, int, int]] = []  # element, place, section
         self.parts: list[str] = []
         self.link_chars = self.sections = 0
 
-    def state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (INSIDE, 0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            outside, section = self.state()
-            self.blocks.append(Block(text, section, self.link_chars, False if outside else None))
+            place, section = self.state()
+            self.blocks.append(Block(text, section, self.link_chars, None if place <= FREED else False, place))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,22 +109,26 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        outside, section = self.state()
+        outer, section = self.state()
         if tag in ARTICLE and not section:
             self.sections += 1
             section = self.sections
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        hidden = any(name == "hidden" for name, _ in attrs)
-        found = tag in OUTSIDE or (tag in OUTSIDE_ARTICLE and not section) or hidden
-        if not found and names and tag not in ("html", "body"):
-            found = not OUTSIDE_NAMES.isdisjoint(re.findall(r"[a-z]+", names))
-        if found and not outside and tag in INLINE:
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        place = outer
+        if tag in OUTSIDE or (tag in OUTSIDE_ARTICLE and not section) or any(name == "hidden" for name, _ in attrs):
+            place = NEVER
+        elif tag not in ("html", "body"):
+            place = max(outer, place_by_name(names))
+        if tag in ARTICLE and place < NEVER:
+            # Names around or on an article don't exclude it, unless they say that others wrote it.
+            place = OTHERS_ARTICLE if place >= OTHERS else FREED if outer in (FREED, NAMED) else INSIDE
+        if place != outer and tag in INLINE:
             self.end_block()
-        self.open.append((tag, outside or found, section))
+        self.open.append((tag, place, section))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in INLINE or (at is not None and self.open[at][1] and not (at and self.open[at - 1][1])):
+        if tag not in INLINE or (at is not None and self.open[at][1] != (self.open[at - 1][1] if at else INSIDE)):
             self.end_block()
         if at is not None:
             del self.open[at:]
@@ -119,10 +144,11 @@ def judge(blocks: list[Block]) -> None:
 
     Blocks that their element excludes say nothing about their neighbours, and
     text without known stop words may be in any language, so neither of them
-    takes a page's text away.
+    takes a page's text away. An article inside an element with an excluded
+    name is kept, but does not outweigh text around it.
     """
     blocks = [b for b in blocks if b.good is None]
-    has_article, long = any(b.section for b in blocks), set()
+    has_article, long = any(b.section and b.place == INSIDE for b in blocks), set()
     for i, b in enumerate(blocks):
         words, letters = _LETTERS.findall(b.text.lower()), len(b.text.replace(" ", ""))
         if (has_article and not b.section) or b.link_chars > MAX_LINK_SHARE * letters:
@@ -148,6 +174,10 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     judge(parser.blocks)
+    if not any(b.good and len(b.text) >= MIN_LETTERS for b in parser.blocks):
+        # What others wrote is the main text of a page that has no other, such as a thread of replies.
+        for b in parser.blocks:
+            b.good = b.good or b.place == OTHERS_ARTICLE
     return "\n".join(b.text for b in parser.blocks if b.good)
 
 
