@@ -11,10 +11,12 @@ import duckdb
 import numpy as np
 import pytest
 import tiktoken
+import zstandard
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [sys.path[0], os.environ.get("PYTHONPATH")]))
 
+from tierscope.llm import passages
 from tierscope.llm.byte_bpe import RANKS_FILE, SPLIT, load_encoder, token_digests
 from tierscope.llm.edit_counts import TokenTree, count_after_edits, load_counter
 from tierscope.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, exact_duplicates_of_documents
@@ -25,6 +27,7 @@ from tierscope.llm.mixing import mix_sources
 from tierscope.llm.near_dedup import near_duplicates
 from tierscope.llm.passages import remove_repeated_passages
 from tierscope.llm.run_index import RunLengthIndex
+from tierscope.llm.tables import stored
 from tierscope.llm.toxicity import judged_by_labels
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, host string, size string, rep string"
@@ -105,6 +108,31 @@ def test_repeated_passages(docs, rows, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_strings_around_a_common_phrase_spread(spark, monkeypatch):
+    """Made-up texts that have one phrase in common, each with other words around it."""
+    monkeypatch.setattr(passages, "CROWD", 100)
+    r = random.Random(6)
+    other = lambda: " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(12))
+    phrase = " all rights to this text are held by its writers and may not be sold "
+    texts = [other() + phrase + other() for _ in range(600)]
+    texts += [texts[5][:-9], texts[7][60:130]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    chunks = stored(passages.in_chunks(docs), "chunks")
+    rows = passages.meeting_strings(chunks, stored(passages.shared_anchors(chunks, 2), "anchors"), 16).collect()
+    in_group = {}
+    for row in rows:
+        in_group[row.group] = in_group.get(row.group, 0) + len(zstandard.decompress(row.strings))
+    assert max(in_group.values()) < 2 * sum(in_group.values()) / 16
+    found = {x.doc_id: (x.n_removed, bytes(x.kept)) for x in remove_repeated_passages(docs).collect()}
+    first = {}
+    for i, text in enumerate(texts):
+        data, gone = text.encode(), np.zeros(len(text), dtype=bool)
+        for k in range(len(data) - 49):
+            if first.setdefault(data[k : k + 50], i) < i:
+                gone[k : k + 50] = True
+        assert found[i] == (gone.sum(), bytes(np.frombuffer(data, dtype=np.uint8)[~gone]))
+
+
 def test_run_length_index_matches_search():
     r = random.Random(3)
     for _ in range(100):

@@ -5,7 +5,8 @@ document with a smaller id. Every such string has an anchor, the smallest hash
 among its short substrings, so equal strings have equal anchors. Anchors that
 one document alone has can hold no repeat and are dropped; strings around the
 others meet by anchor, where a run-length index finds the smallest document of
-each.
+each. Where very many strings have one anchor, as at the edges of a phrase that
+most documents share, each string of ``LENGTH`` bytes is its own anchor instead.
 
 Documents travel in chunks of compressed text, and hashes and places in packed
 arrays, so that a row is a chunk's share and not a single string.
@@ -33,6 +34,8 @@ CHUNK_BYTES = 1 << 22
 ANCHOR_GROUP_BYTES, STRING_GROUP_BYTES = 1 << 26, 1 << 23
 #: Starts in one string; longer stretches around one anchor are cut.
 MOST_STARTS = 64
+#: Different stretches around one anchor from which on their strings no longer meet in one group.
+CROWD = 1 << 15
 
 CHUNK = "chunk bigint, doc_ids binary, sizes binary, text binary"
 
@@ -62,6 +65,19 @@ def _among(x: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x
 
 
+def _eights(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(max(0, len(data) - 7), dtype="<u8", buffer=data if len(data) > 7 else bytes(8), strides=(1,))
+
+
+def _hashed(eight: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of the whole strings of ``LENGTH`` bytes at ``places``."""
+    out = eight[places]
+    for ahead in (*range(8, LENGTH - 8, 8), LENGTH - 8):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + eight[places + ahead]
+    return mixed(out)
+
+
 def in_chunks(docs: DataFrame) -> DataFrame:
     """Documents gathered into rows of about ``CHUNK_BYTES`` of text."""
 
@@ -136,47 +152,64 @@ def _table(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
 
 
 def shared_anchors(chunks: DataFrame, groups: int) -> DataFrame:
-    """(chunk, anchors): those of a chunk's anchors that two or more documents have."""
+    """(chunk, anchors, crowded): those of a chunk's anchors that two or more documents have, and which have a crowd of strings.
+
+    Anchors are told apart by half of their bits here, and meet by the same
+    half, so that all chunks agree on which are crowded.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                anchor, doc, *_ = Chunk(row).stretches()
+                chunk = Chunk(row)
+                anchor, doc, start, count = chunk.stretches()
                 order = np.lexsort((doc, anchor))
-                anchor, doc = anchor[order], doc[order]
+                anchor, doc, start, count = anchor[order], doc[order], start[order], count[order]
                 new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[: len(anchor)])
                 last = np.append(new[1:], len(anchor)) - 1
-                several, group = doc[new] != doc[last], (anchor[new] % np.uint64(groups)).astype(np.int64)
+                # Twice the number of different stretches around each anchor, and one more if two documents have it.
+                of = np.repeat(np.arange(len(new)), last - new + 1)
+                some, eight = np.flatnonzero((last > new)[of]), _eights(chunk.text)
+                ends = mixed(_hashed(eight, start[some]) + _hashed(eight, start[some] + count[some] - 1) * np.uint64(3) + of[some].astype(np.uint64))
+                differ = np.bincount(of[some][np.unique(ends, return_index=True)[1]], minlength=len(new))
+                several = (2 * np.clip(differ, 1, (1 << 15) - 1) + (doc[new] != doc[last])).astype(np.uint16)
                 anchor = _short(anchor[new])
+                group = (anchor % np.uint32(groups)).astype(np.int64)
                 sets = [np.flatnonzero(group == g) for g in range(groups)]
                 yield _table(
                     {
                         "group": (list(range(groups)), pa.int64()),
                         "chunk": ([row["chunk"]] * groups, pa.int64()),
                         "anchors": ([_packed(anchor[x], "<u4") for x in sets], pa.binary()),
-                        "several": ([_packed(several[x], "?") for x in sets], pa.binary()),
+                        "several": ([_packed(several[x], "<u2") for x in sets], pa.binary()),
                     }
                 )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             anchors = [np.frombuffer(x.as_py(), dtype="<u4") for x in rows.column("anchors")]
-            several = np.concatenate([np.frombuffer(x.as_py(), dtype="?") for x in rows.column("several")])
+            several = np.concatenate([np.frombuffer(x.as_py(), dtype="<u2") for x in rows.column("several")])
             every = np.concatenate(anchors)
             values, counts = np.unique(every, return_counts=True)
-            shared = np.union1d(values[counts > 1], every[several])
+            shared = np.union1d(values[counts > 1], every[several % 2 == 1])
             own = [_packed(x[_among(x, shared)], "<u4") for x in anchors]
-            yield _table({"in_chunk": (rows.column("chunk").to_pylist(), pa.int64()), "anchors": (own, pa.binary())})
+            # Only anchors with a second stretch somewhere can be crowded, or those of very many chunks.
+            extra = np.flatnonzero(several > 3)
+            more = np.bincount(np.searchsorted(values, every[extra]), weights=several[extra] // 2 - 1, minlength=len(values))
+            crowded = values[counts + more >= CROWD]
+            crowds = [_packed(x[_among(x, crowded)], "<u4") for x in anchors]
+            columns = {"in_chunk": (rows.column("chunk").to_pylist(), pa.int64()), "anchors": (own, pa.binary())}
+            yield _table(columns | {"crowded": (crowds, pa.binary())})
 
     sent = chunks.mapInArrow(send, "group bigint, chunk bigint, anchors binary, several binary")
-    return sent.repartition("group").sortWithinPartitions("group").mapInArrow(choose, "in_chunk bigint, anchors binary")
+    return sent.repartition("group").sortWithinPartitions("group").mapInArrow(choose, "in_chunk bigint, anchors binary, crowded binary")
 
 
 STRINGS = "group bigint, chunk bigint, strings binary, lengths binary, anchors binary, which binary, docs binary, places binary"
 
 
-def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataFrame:
-    """(chunk, starts, stops): stretches of starts whose strings a smaller document has too."""
+def meeting_strings(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataFrame:
+    """The strings around shared anchors, with the group in which equal ones meet."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,6 +224,13 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
                 start = start[on] + part * MOST_STARTS
                 count = np.minimum(count[on] - part * MOST_STARTS, MOST_STARTS)
                 anchor, doc = anchor[on], chunk.doc_ids[doc[on]]
+                crowd = _among(_short(anchor), np.sort(np.frombuffer(b"".join(row["crowded"] or []), dtype="<u4")))
+                if crowd.any():
+                    single, n = np.flatnonzero(crowd), count[crowd]
+                    places = np.repeat(start[single], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    anchor = np.concatenate([anchor[~crowd], _hashed(_eights(chunk.text), places)])
+                    doc = np.concatenate([doc[~crowd], np.repeat(doc[single], n)])
+                    start, count = np.concatenate([start[~crowd], places]), np.concatenate([count[~crowd], np.ones_like(places)])
                 group = (mixed(anchor) % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
@@ -212,6 +252,13 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
                         }
                     )
 
+    lists = anchors.groupBy("in_chunk").agg(F.collect_list("anchors").alias("shared"), F.collect_list("crowded").alias("crowded"))
+    return chunks.join(lists, F.col("chunk") == F.col("in_chunk")).drop("in_chunk").mapInArrow(send, STRINGS)
+
+
+def repeated_starts(strings: DataFrame) -> DataFrame:
+    """(chunk, starts, stops): stretches of starts whose strings a smaller document has too."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             rows = rows.to_pylist()
@@ -253,9 +300,7 @@ def repeated_starts(chunks: DataFrame, anchors: DataFrame, groups: int) -> DataF
                     }
                 )
 
-    lists = anchors.groupBy("in_chunk").agg(F.collect_list("anchors").alias("shared"))
-    sent = chunks.join(lists, F.col("chunk") == F.col("in_chunk")).drop("in_chunk").mapInArrow(send, STRINGS)
-    met = sent.repartition("group").sortWithinPartitions("group")
+    met = strings.repartition("group").sortWithinPartitions("group")
     return met.mapInArrow(find, "in_chunk bigint, starts binary, stops binary")
 
 
@@ -290,7 +335,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = stored(in_chunks(docs), "text-chunks")
     size = chunks.agg(F.count("*")).first()[0] * CHUNK_BYTES
     anchors = stored(shared_anchors(chunks, size // ANCHOR_GROUP_BYTES + 1), "shared-anchors")
-    found = stored(repeated_starts(chunks, anchors, size // STRING_GROUP_BYTES + 1), "repeated-starts")
+    found = stored(repeated_starts(meeting_strings(chunks, anchors, size // STRING_GROUP_BYTES + 1)), "repeated-starts")
     found = found.groupBy("in_chunk").agg(F.collect_list(F.struct("starts", "stops")).alias("found"))
     rows = chunks.join(found, F.col("chunk") == F.col("in_chunk"), "left").drop("in_chunk")
     return rows.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
