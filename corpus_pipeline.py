@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierscope.llm.byte_bpe import decode_documents, encode_documents, load_encoder
 from tierscope.llm.exact_dedup import exact_duplicates
-from tierscope.llm.mixing import mix_sources
+from tierscope.llm.mixing import mix_sources, word_count
 from tierscope.llm.near_dedup import near_duplicates
-from tierscope.llm.tables import keep_rows, read_table, stored
-from tierscope.llm.toxicity import judged_by_labels
+from tierscope.llm.tables import keep_one_of_each, read_table, stored
+from tierscope.llm.toxicity import fit_chain, label_categories, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_rows(docs, judged_by_labels(docs, read_table(spark, sf_dir, "labels")), ~F.col("rejected"))
+    categories = label_categories()
+    chain = fit_chain(docs, read_table(spark, sf_dir, "labels"), categories)
+    # Whole rows go in place of their ids, so each comes back with its own verdict.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return toxicity(rows, chain, list(categories)).where(~F.col("rejected")).select("doc_id.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_rows(docs, exact_duplicates(docs), F.col("kept"))
+    return keep_one_of_each(docs, lambda rows: exact_duplicates(rows).select("doc_id", "keep_id"), largest=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_rows(docs, near_duplicates(docs), F.col("kept"))
+    return keep_one_of_each(docs, lambda rows: near_duplicates(rows).select("doc_id", "component_id"), largest=False)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
-    taken = mix_sources(docs).where("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("__taken_id"), F.col("copies").cast("int").alias("__copies"))
-    repeated = docs.join(taken.distinct(), docs["doc_id"].eqNullSafe(taken["__taken_id"]))
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    Rows with one id, source and size are alike to the mix, so its counts for
+    them are dealt out one to each row.
+    """
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.struct("doc_id", "source", "size").alias("__taken"))
+    taken = taken.agg(F.collect_list(F.col("copies").cast("int")).alias("__counts"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    # Structs with nulls in the same fields are equal.
+    met = docs.withColumn("__key", key).join(taken, F.col("__key") == F.col("__taken"))
+    place = F.row_number().over(Window.partitionBy("__key").orderBy(F.xxhash64("text")))
+    repeated = met.withColumn("__place", place).withColumn("__copies", F.get("__counts", F.col("__place") - 1))
+    repeated = repeated.where("__copies > 0")
     return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 

@@ -16,6 +16,7 @@ import zstandard
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [sys.path[0], os.environ.get("PYTHONPATH")]))
 
+import corpus_pipeline
 from tierscope.llm import passages
 from tierscope.llm.byte_bpe import RANKS_FILE, SPLIT, load_encoder, token_digests
 from tierscope.llm.edit_counts import TokenTree, count_after_edits, load_counter
@@ -291,6 +292,37 @@ def test_toxicity_on_unseen_documents(spark):
     assert found == {i: i % 5 == 0 and i < 600 for i in range(602)}
 
 
+def test_pipeline_stages_tell_rows_with_equal_ids_apart(spark, scratch):
+    """Made-up texts with repeated and null ids; the invented word "glorb" stands for an insult."""
+    r = random.Random(8)
+    text = lambda: " ".join(r.choice(WORDS) + str(r.randint(0, 99)) for _ in range(30))
+    a, b, c = text(), text(), text()
+    schema = "doc_id bigint, text string, source string"
+    rows = [(1, a, "x"), (1, a, "x"), (1, b, "x"), (None, a, "x"), (None, c, None), (None, c, None), (2, b, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, schema).repartition(3)
+    listed = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert listed(corpus_pipeline.drop_exact_duplicates(spark, docs, scratch)) == sorted([rows[0], rows[4], rows[6], rows[7]], key=str)
+    near = [(i, f"{t} end" if k % 2 and t else t, s) for k, (i, t, s) in enumerate(rows)]
+    kept = listed(corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(near, schema), scratch))
+    assert sorted((i, (t or "").removesuffix(" end")) for i, t, _ in kept if i) == sorted([(1, a), (1, b)])
+    assert len(kept) == 4
+
+    many = [(i % 7 or None, text(), [None, "x", "y"][i % 3]) for i in range(90)]
+    docs = spark.createDataFrame(many, schema)
+    mixed, counts = corpus_pipeline.mix(spark, docs, scratch).collect(), {}
+    for row in mixed:
+        counts[row] = counts.get(row, 0) + 1
+    assert max(counts.values()) <= 2 and None in {x.doc_id for x in mixed} and None in {x.source for x in mixed}
+    assert len(mixed) == mix_sources(docs).agg({"copies": "sum"}).first()[0]
+
+    labelled = [(i, text() + (" glorb" if i % 5 == 0 else ""), "x") for i in range(300)]
+    judged = labelled + [(None, f"{a} glorb", "x"), (None, b, "x"), (3, f"{c} glorb", "y")]
+    labels = spark.createDataFrame([(i, i % 2, int(i % 5 == 0)) for i in range(300) if i != 3], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    clean = listed(corpus_pipeline.drop_toxic(spark, spark.createDataFrame(judged, schema), scratch))
+    assert clean == sorted((x for x in judged if "glorb" not in x[1]), key=str)
+
+
 def test_exact_duplicates_match_statement(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()

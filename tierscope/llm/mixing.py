@@ -29,6 +29,10 @@ PARTS = 1 << 20
 ITEM = "struct<size:bigint,doc_id:bigint,source:string,source_size:bigint,target:double,whole:bigint,share:bigint>"
 
 
+def word_count(text: Column) -> Column:
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")).cast("long")
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Per source, its size and the words to take from it.
 
@@ -142,9 +146,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     mixed as separate documents. Only ``doc_id``, ``text`` and ``source`` are
     read, so other columns cannot clash.
     """
-    text = F.coalesce("text", F.lit(""))
-    size = F.size(F.filter(F.split(text, WORD_GAP), lambda w: w != "")).cast("long")
-    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")), "sizes")
+    size = word_count(F.col("text")).alias("size")
+    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size), "sizes")
     targets = source_targets(sizes)
     items = sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     is_long = F.col("size") * F.col("n_docs") > LONG * F.col("source_size")

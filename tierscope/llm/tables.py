@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,7 +55,18 @@ def with_total_before(df: DataFrame, order: Column, value: Column, name: str) ->
     )
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has a verdict for which ``kept`` holds, all columns as they were."""
-    ids = verdicts.where(kept).select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+def keep_one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], largest: bool) -> DataFrame:
+    """The row with the largest or smallest ``doc_id`` of each group, all columns as they were.
+
+    ``grouped`` returns (doc_id, group) for rows (doc_id, text). It sees a
+    stored key of each row as ``doc_id``, so rows with equal or null ids stay
+    apart. The key also breaks ties; rows with a null id stay only where their
+    whole group has none.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-rows")
+    groups = grouped(rows.select(F.col("__row").alias("doc_id"), "text")).toDF("__member", "__group")
+    known, best = (F.col("doc_id").isNotNull(), F.max) if largest else (F.col("doc_id").isNull(), F.min)
+    members = rows.select("__row", "doc_id").join(groups, F.col("__row") == F.col("__member"))
+    kept = members.groupBy("__group").agg(best(F.struct(known.alias("known"), "doc_id", "__row")).alias("best"))
+    kept = kept.select(F.col("best.__row").alias("__kept"))
+    return rows.join(kept, F.col("__row") == F.col("__kept"), "left_semi").drop("__row")
