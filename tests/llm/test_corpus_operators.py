@@ -29,7 +29,7 @@ from tierscope.llm.near_dedup import near_duplicates
 from tierscope.llm.passages import remove_repeated_passages
 from tierscope.llm.run_index import RunLengthIndex
 from tierscope.llm.tables import stored
-from tierscope.llm.toxicity import judged_by_labels
+from tierscope.llm.toxicity import LinearModel, judged_by_labels, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, host string, size string, rep string"
 WORDS = "the river runs past old mills and quiet towns before it meets a wide grey sea where boats wait for wind".split()
@@ -292,6 +292,13 @@ def test_toxicity_on_unseen_documents(spark):
     assert found == {i: i % 5 == 0 and i < 600 for i in range(602)}
 
 
+def test_last_model_of_the_chain_rejects(spark):
+    none = np.zeros(0, dtype=np.uint64)
+    chain = [LinearModel(none, np.array([9.0])), LinearModel(none, np.array([-20.0, 10.0]))]
+    row = toxicity(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"), chain, ["first", "last"]).first()
+    assert row["first"] > 0.9 and row["last"] < 0.1 and not row["rejected"]
+
+
 def test_pipeline_stages_tell_rows_with_equal_ids_apart(spark, scratch):
     """Made-up texts with repeated and null ids; the invented word "glorb" stands for an insult."""
     r = random.Random(8)

@@ -132,7 +132,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
 
 
 def toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> DataFrame:
-    """The probability of each category for every document, and whether the first one rejects it.
+    """The probability of each category for every document, and whether the last one, which builds on all others, rejects it.
 
     Null and empty texts have no words and get the chance of a text without
     telling ones. Rows are judged each. Only ``doc_id`` and ``text`` are read,
@@ -150,13 +150,12 @@ def toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{x} double' for x in categories)}"
     judged = docs.select("doc_id", "text").mapInArrow(judge, schema)
-    return judged.withColumn("rejected", F.col(categories[0]) >= REJECT_FROM)
+    return judged.withColumn("rejected", F.col(categories[-1]) >= REJECT_FROM)
 
 
 def label_categories() -> dict[str, Column]:
-    """Toxic texts, and those among them that are of low quality too, as the labels table has them."""
-    toxic = F.col("toxic") == 1
-    return {"toxic": toxic, "toxic_junk": toxic & (F.col("quality") == 0)}
+    """Texts of low quality, then toxic ones, as the labels table has them."""
+    return {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
 
 
 def judged_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
