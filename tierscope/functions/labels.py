@@ -46,6 +46,11 @@ def round_of(month: Column, half: Column) -> Column:
     return (F.lit(2) * (month - 1) + half).cast("int")
 
 
+def round_since(base_year: int, day: Column) -> Column:
+    """Half-month round counted from January of ``base_year``, which has rounds 1 to 24."""
+    return (24 * (F.year(day) - base_year)).cast("int") + round_of(F.month(day), half_of_month(day))
+
+
 def region_of(stock_note: Column) -> Column:
     """Region named by a stock note; the first keyword that matches wins."""
     note = F.lower(stock_note)

@@ -12,6 +12,7 @@ from tierscope.functions.labels import (
     observation_date,
     region_of,
     round_of,
+    round_since,
 )
 from tierscope.schema import FILLED_LABELS, OFFER_COLUMNS
 
@@ -26,9 +27,12 @@ def normalize_part_numbers(offers: DataFrame) -> DataFrame:
     return offers.withColumns({"part": F.upper("part"), "listed_part": F.upper("listed_part")})
 
 
-def derive_offer_labels(offers: DataFrame) -> DataFrame:
+def derive_offer_labels(offers: DataFrame, base_year: int | None = None) -> DataFrame:
     """Add region, half, month_no, round_no and listing_key, then fill missing labels.
 
+    Rounds count within their year, or from ``base_year`` on where it is given,
+    so that those of a feed of several years follow each other.
+
     The listing key is built from the raw labels before they are filled, so a
     null, an empty and a 'null' label stay three listings. The date is parsed
     once in its own projection and the rounds derive from it.
@@ -40,7 +44,7 @@ def derive_offer_labels(offers: DataFrame) -> DataFrame:
         {
             "region": region_of(F.col("stock_note")),
             "month_no": F.month(day),
-            "round_no": round_of(F.month(day), F.col("half")),
+            "round_no": round_of(F.month(day), F.col("half")) if base_year is None else round_since(base_year, day),
             "listing_key": listing_key(),
         }
     ).drop("__day")
@@ -58,11 +62,10 @@ def sellable(offers: DataFrame) -> DataFrame:
     )
 
 
-def clean_offers(offers: DataFrame) -> DataFrame:
+def clean_offers(offers: DataFrame, base_year: int | None = None) -> DataFrame:
     """Normalised, labelled and filtered offers; repeated rows are kept."""
-    return offers.transform(normalize_part_numbers).transform(derive_offer_labels).transform(sellable).select(
-        *CLEAN_COLUMNS
-    )
+    labelled = derive_offer_labels(normalize_part_numbers(offers), base_year)
+    return labelled.transform(sellable).select(*CLEAN_COLUMNS)
 
 
 def _bad_tier(t: Column) -> Column:

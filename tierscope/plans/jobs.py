@@ -17,8 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.operators import clicks, report
+from tierscope.operators import clicks, estimates, report
 from tierscope.operators.clean import passing_offers, validate_offers
+from tierscope.operators.currency import convert_archive_offers
 from tierscope.operators.current import last_known_prices, merge_last_known, merge_newest_rounds, newest_rounds
 from tierscope.plans.price_tables import PriceTables
 from tierscope.sources.sinks import (
@@ -29,7 +30,7 @@ from tierscope.sources.sinks import (
     write_csv,
     write_parquet,
 )
-from tierscope.sources.tables import read_offers, read_site_clicks
+from tierscope.sources.tables import read_exchange_rates, read_offer_archive, read_offers, read_site_clicks
 
 AUDIT = "outlier_audit"
 CURRENT = "current_prices"
@@ -37,6 +38,9 @@ RANGES = "price_ranges"
 REPORT = "popular_parts_report"
 MERGE_LOG = "merges"
 
+# The first year of an archive, whose rounds are 1 to 24.
+BASE_YEAR = 2023
+
 
 def price_table_paths(out_dir: str) -> dict[str, str]:
     """Where :func:`build_price_tables` writes its three tables."""
@@ -50,6 +54,12 @@ def build_price_tables(
 
     ``rename`` maps the feed's column names to those of the offers schema;
     ``options`` are those of :class:`PriceTables`.
+    """
+    return write_price_tables(PriceTables(read_offers(spark, offers_path, rename), **options), out_dir)
+
+
+def write_price_tables(tables: PriceTables, out_dir: str) -> dict[str, str]:
+    """Write the audit, current prices and ranges of ``tables``; return their folders.
 
     Market medians feed all three tables, so they are checkpointed once to the
     shared folder. The window's kept offers feed two, so they are persisted for
@@ -58,7 +68,6 @@ def build_price_tables(
     concurrent Spark jobs and fill the cluster while one job's stages are
     narrow.
     """
-    tables = PriceTables(read_offers(spark, offers_path, rename), **options)
     paths = price_table_paths(out_dir)
     tables.checkpoint_medians()
     tables.resolve_latest()
@@ -71,6 +80,24 @@ def build_price_tables(
     return paths
 
 
+def archive_tables(
+    spark: SparkSession,
+    archive_path: str,
+    rates_path: str,
+    rename: dict[str, str] | None = None,
+    base_year: int = BASE_YEAR,
+    **options,
+) -> PriceTables:
+    """The price tables of a feed of several years and currencies, all in US dollars."""
+    offers = convert_archive_offers(read_offer_archive(spark, archive_path, rename), read_exchange_rates(spark, rates_path))
+    return PriceTables(offers, base_year=base_year, **options)
+
+
+def build_archive_price_tables(spark: SparkSession, archive_path: str, rates_path: str, out_dir: str, **options) -> dict[str, str]:
+    """As :func:`build_price_tables`, over an archive; ``options`` are those of :func:`archive_tables`."""
+    return write_price_tables(archive_tables(spark, archive_path, rates_path, **options), out_dir)
+
+
 def run_concurrently(*writes: Callable[[], object]) -> list:
     """Run independent writes as concurrent Spark jobs and return their results.
 
@@ -82,6 +109,28 @@ def run_concurrently(*writes: Callable[[], object]) -> list:
         return [f.result() for f in futures]
 
 
+def estimate_prices(spark: SparkSession, tables: PriceTables, out_dir: str) -> DataFrame:
+    """Learn typical prices from the rounds before the latest, and estimate the current prices from the saved copy.
+
+    The typical ladders are under ``typical_prices``, the estimates under
+    ``estimated_prices``, and both the estimates' error and that of a part's
+    plain median price under ``estimate_errors``.
+    """
+    tables.checkpoint_medians()
+    earlier = tables.kept.where(F.col("round_no") < tables.latest)
+    folder, estimates_path = os.path.join(out_dir, "typical_prices"), os.path.join(out_dir, "estimated_prices")
+    paths = {group: os.path.join(folder, group) for group in estimates.GROUPS}
+    write_parquet(estimates.listing_ladders(earlier), paths["listings"])
+    listings = spark.read.parquet(paths["listings"])
+    wider = [group for group in paths if group != "listings"]
+    run_concurrently(*[partial(write_parquet, estimates.group_ladders(listings, group), paths[group]) for group in wider])
+    learned = {group: spark.read.parquet(path) for group, path in paths.items()}
+    write_parquet(estimates.estimate_prices(tables.current_prices, learned), estimates_path)
+    estimated = spark.read.parquet(estimates_path)
+    write_parquet(estimates.estimate_errors(estimated, earlier), os.path.join(out_dir, "estimate_errors"))
+    return estimated
+
+
 def part_sample_paths(out_dir: str, month: str, top_k: int, size: int) -> tuple[str, str]:
     """Folders of the top parts and category samples of one month, under ``yyyyMM``."""
     folder = os.path.join(out_dir, "part_samples_" + month.replace("/", ""))

@@ -26,7 +26,8 @@ class PriceTables:
     every plan then filters on a constant that Catalyst folds and pushes down,
     instead of re-planning a subquery over the cleaned offers in each branch.
     ``limits`` are the outlier thresholds of :func:`outliers.is_kept` and
-    :func:`outliers.is_audited`, where they differ from the defaults.
+    :func:`outliers.is_audited`, where they differ from the defaults. With
+    ``base_year``, rounds count on across New Year, and so does the window.
     """
 
     def __init__(
@@ -36,8 +37,10 @@ class PriceTables:
         lookback: int = LOOKBACK_ROUNDS,
         latest: Column | int | None = None,
         limits: dict[str, float] | None = None,
+        base_year: int | None = None,
     ):
         self.offers = offers
+        self.base_year = base_year
         self.limits = limits or {}
         self.lookback = lookback
         self._latest = latest
@@ -61,7 +64,7 @@ class PriceTables:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_offers(self.offers)
+        return clean_offers(self.offers, self.base_year)
 
     @property
     def latest(self) -> Column | int:

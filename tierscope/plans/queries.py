@@ -1,7 +1,8 @@
 """One entry point per query: ``fn(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the feed's tables as ``offers.parquet``,
-``site_clicks.parquet`` and ``part_watchlist.parquet``. Queries that write
+``site_clicks.parquet``, ``part_watchlist.parquet``, ``offer_archive.parquet``
+and ``exchange_rates.parquet``. Queries that write
 tables put them under the shared folder named by ``spark.checkpoint.dir``
 and return the rows the query describes, read back where the job reads back.
 """
@@ -14,13 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators import clean as cleaning
-from tierscope.operators import clicks, compare, current, history, outliers, report, supply, trends
+from tierscope.operators import clicks, compare, currency, current, history, orders, outliers, report, supply, trends
+from tierscope.operators import price_index as index
 from tierscope.plans import jobs
 from tierscope.plans.price_tables import PriceTables
 from tierscope.plans.workspace import output_dir, shared_root
 from tierscope.operators.arrival import late_offers as find_late_offers
 from tierscope.sources.sinks import read_avro, write_csv
-from tierscope.sources.tables import read_offers, read_part_watchlist, read_site_clicks, table_path
+from tierscope.sources.tables import (
+    read_exchange_rates,
+    read_offer_archive,
+    read_offers,
+    read_part_watchlist,
+    read_site_clicks,
+    table_path,
+)
 
 
 def offers_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +58,10 @@ def computed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def archive_paths(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "offer_archive"), table_path(data_dir, "exchange_rates")
+
+
 # Offer cleaning and validation
 
 
@@ -255,6 +268,36 @@ def part_number_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.part_number_crosswalk(offers_of(spark, data_dir), clicked, watchlist_of(spark, data_dir))
 
 
+# Orders and estimates
+
+
+def plan_watchlist_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    watchlist = watchlist_of(spark, data_dir)
+    tables = tables_of(spark, data_dir).only_parts(watchlist.select(F.upper("part").alias("part")))
+    return orders.plan_watchlist_orders(tables.current_offers, watchlist)
+
+
+def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.estimate_prices(spark, tables_of(spark, data_dir), output_dir(spark, "estimate_prices"))
+
+
+# Archives of several years and currencies
+
+
+def convert_archive_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive, rates = archive_paths(data_dir)
+    return currency.convert_archive_offers(read_offer_archive(spark, archive), read_exchange_rates(spark, rates))
+
+
+def archive_price_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = jobs.build_archive_price_tables(spark, *archive_paths(data_dir), output_dir(spark, "archive_price_tables"))
+    return spark.read.parquet(paths[jobs.CURRENT])
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index.price_index(jobs.archive_tables(spark, *archive_paths(data_dir)).kept)
+
+
 # Comparisons and listings
 
 

@@ -34,6 +34,18 @@ OFFERS = T.StructType(
     ]
 )
 
+# Offers whose ladders are priced in the currency that each row names.
+OFFER_ARCHIVE = T.StructType([*OFFERS.fields, T.StructField("currency", T.StringType(), True)])
+
+EXCHANGE_RATES = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType(), True),
+        T.StructField("rate_date", T.DateType(), True),
+        T.StructField("currency", T.StringType(), True),
+        T.StructField("usd_rate", T.DoubleType(), True),
+    ]
+)
+
 SITE_CLICKS = T.StructType(
     [
         T.StructField("click_month", T.StringType(), True),

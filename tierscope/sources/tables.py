@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierscope.schema import OFFERS, PART_WATCHLIST, SITE_CLICKS
+from tierscope.schema import EXCHANGE_RATES, OFFER_ARCHIVE, OFFERS, PART_WATCHLIST, SITE_CLICKS
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,6 +37,16 @@ def read_offers(spark: SparkSession, path: str, rename: dict[str, str] | None =
     return _read(spark, path, OFFERS, rename)
 
 
+def read_offer_archive(spark: SparkSession, path: str, rename: dict[str, str] | None = None) -> DataFrame:
+    """Raw offers of several years, each with the currency of its ladder."""
+    return _read(spark, path, OFFER_ARCHIVE, rename)
+
+
+def read_exchange_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Daily US dollar rates, corrections included."""
+    return spark.read.schema(EXCHANGE_RATES).parquet(path)
+
+
 def read_offers_of_year(spark: SparkSession, year_root: str, rename: dict[str, str] | None = None) -> DataFrame:
     """All offers of one year stored as two-character sub-folders (one per day or month) of ``year_root``.
 
