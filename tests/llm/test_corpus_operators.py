@@ -282,6 +282,39 @@ def test_main_text_in_elements_with_telling_names():
     assert main_text(f"<h1>Mills</h1><article class=reply><p>{comment}</p></article>") == f"Mills\n{comment}"
 
 
+def test_main_text_of_untidy_pages():
+    text = "The mill is by the river and it was there before the town had a name."
+    comment = "I like it and you are right about the mill in the town, it was quiet."
+    menu, article = "<nav><a href=/>Home</a></nav>", f"<article><p>{text}</p></article>"
+    search = "<form action=/find><p>Find what you are looking for in all of the pages that are on this site.</p><input><button>Go</button></form>"
+    for page in (
+        f"<html><head><title>t</title><meta charset=utf-8><body>{menu}{article}",
+        f"<html><head><title>t</title>{article}</html>",
+        f"<head><style>p{{}}</style><p>{text}",
+        f"<head><title>t</title>{text}",
+        f"<body><form method=post>{menu}<main><p>{text}</p><select><option>1</select></main></form></body>",
+        f"<body><form method=post>{menu}<div><p>{text}</p></div><button>Send</button></form></body>",
+        f"<body>{search}{article}</body>",
+        f"<body>{search}<div><p>{text}</p></div></body>",
+        f"<body><article><p>{text}</p>{search}</article></body>",
+        f"<body><a name=top>{article}</body>",
+    ):
+        assert main_text(page) == text, page
+    linked = f"<article><h1><a href=/m>Old mills</a></h1><p><a href=/m>{text}</a></p><p>See.</p><ul><li><a href=/n>Next</a></ul></article>"
+    assert main_text(f"<body>{menu}{linked}</body>") == f"Old mills\n{text}\nSee."
+    comments = f"<div id=comments><article class=comment><p>{comment}</p></article></div>"
+    for short in ("<article><p>Rain.</p></article>", "<article><h1>Rain.</h1></article>", "<div><p>Rain.</p></div>"):
+        assert main_text(f"<body>{short}{comments}</body>") == "Rain."
+    deep = "<li><a href=/><b><i><u><span><em>Read on about the mill that is in the town and by the river</em></span></u></i></b></a>"
+    assert main_text(f"<body><ul>{deep}</ul><p>{text}</p></body>") == text
+
+
+def test_main_text_of_long_and_no_pages(spark):
+    lines = [f"Line {i} of the text that is in the article and goes on and on." for i in range(20_000)]
+    assert main_text("<article>" + "".join(f"<p>{x}" for x in lines) + "</article>") == "\n".join(lines)
+    assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Made-up texts in which two invented words, "glorb" and "snark", stand for insults."""
     r = random.Random(4)
@@ -330,6 +363,25 @@ def test_pipeline_stages_tell_rows_with_equal_ids_apart(spark, scratch):
     assert clean == sorted((x for x in judged if "glorb" not in x[1]), key=str)
 
 
+def test_whole_pipeline(spark, scratch):
+    """Made-up texts; the invented word "glorb" stands for an insult. An odd column name comes along to the last stage."""
+    r = random.Random(9)
+    texts = [" ".join(r.choice(WORDS) + str(r.randint(0, 99)) for _ in range(40)) + (" glorb" if i % 5 == 0 else "") for i in range(300)]
+    texts += [texts[1], texts[2].upper(), f"{texts[3]} end", None, "", " ".join(f"word{i}" for i in range(60_000))]
+    rows = [(i, t, ["x", "y", None][i % 3], i % 2) for i, t in enumerate(texts)]
+    schema = "doc_id bigint, text string, source string, `n of: x` int"
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)], "doc_id bigint, quality int, toxic int")
+    for folder, docs in (("full", spark.createDataFrame(rows, schema).repartition(4)), ("empty", spark.createDataFrame([], schema))):
+        docs.write.parquet(f"{scratch}/{folder}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{folder}/labels.parquet")
+    found = corpus_pipeline.run(spark, f"{scratch}/full").collect()
+    kept = {r.doc_id: r for r in found}
+    assert all(r.text == (texts[r.doc_id] or "") and r.n_tokens == len(r.ids) // 4 for r in found)
+    assert len(found) > 100 and not any("glorb" in r.text for r in found)
+    assert not {1, 2} & set(kept) and not {3, 302} <= set(kept) and len({303, 304} & set(kept)) <= 1
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
+
+
 def test_exact_duplicates_match_statement(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()

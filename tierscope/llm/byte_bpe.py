@@ -147,46 +147,47 @@ def load_encoder(folder: str | None = None, file: str = RANKS_FILE) -> BytePairE
         return BytePairEncoder(lines.read())
 
 
-def encode_documents(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
-    """Per document its number of tokens and their ids, as little-endian unsigned 32-bit integers.
+def encoded(bpe: BytePairEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, body) as (doc_id, n_tokens, ids), a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 512):
+            part = batch.slice(start, 512)
+            ids = [bpe.encode((x.as_py() or b"").decode("utf-8", "replace")) for x in part.column("body")]
+            n = pa.array([len(x) for x in ids], pa.int64())
+            packed = pa.array([np.asarray(x, dtype="<u4").tobytes() for x in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), n, packed], ["doc_id", "n_tokens", "ids"])
 
-    Null and empty texts have no tokens. Rows are encoded and returned each.
-    Only ``doc_id`` and ``text`` are read, so other columns cannot clash.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)  # as large as the vocabulary
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared.value.ready()
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                ids = [bpe.encode((x.as_py() or b"").decode("utf-8", "replace")) for x in part.column("body")]
-                n = pa.array([len(x) for x in ids], pa.int64())
-                packed = pa.array([np.asarray(x, dtype="<u4").tobytes() for x in ids], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), n, packed], ["doc_id", "n_tokens", "ids"])
+def with_decoded(bpe: BytePairEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with ``decoded``, the bytes that their ``ids`` stand for."""
+    for batch in batches:
+        texts = [bpe.decode(np.frombuffer(x.as_py(), dtype="<u4").tolist()) for x in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("body"))
-    return rows.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids binary")
 
+def encode_documents(docs: DataFrame, encoder: BytePairEncoder, decode: bool = False) -> DataFrame:
+    """Per document its number of tokens and their ids, as little-endian unsigned 32-bit integers.
 
-def decode_documents(encoded: DataFrame, encoder: BytePairEncoder) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``ids`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(encoder)
+    With ``decode`` the bytes that the ids stand for follow, from the same pass
+    over the texts. Null and empty texts have no tokens. Rows are encoded and
+    returned each. Only ``doc_id`` and ``text`` are read, so other columns
+    cannot clash.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)  # as large as the vocabulary
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared.value.ready()
-        for batch in batches:
-            texts = [bpe.decode(np.frombuffer(x.as_py(), dtype="<u4").tolist()) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+        rows = encoded(bpe, batches)
+        return with_decoded(bpe, rows) if decode else rows
 
-    schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
-    return encoded.mapInArrow(decode, f"{schema}, decoded binary")
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("body"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids binary"
+    return rows.mapInArrow(code, f"{schema}, decoded binary" if decode else schema)
 
 
 def token_digests(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    decoded = decode_documents(encode_documents(docs, encoder), encoder)
-    return decoded.select(
+    return encode_documents(docs, encoder, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,15 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text, and those that do not outside an article.
 OUTSIDE = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 OUTSIDE_ARTICLE = frozenset(["header"])
+#: What a head may hold; anything else begins the body, also where no tag says so.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: A form with one of these is wrapped around a page; any other asks for input.
+PAGE_PARTS = frozenset("article footer h1 header main nav".split())
+LISTS = frozenset("dl li ol table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
 #: Names in an element's class, id or role that mark it as no main text.
 OUTSIDE_NAMES = frozenset(
@@ -72,6 +79,21 @@ class Block:
     link_chars: int
     good: bool | None  # None: undecided
     place: int = INSIDE
+    listed: bool = False  # lies in a list or table
+    heading: bool = False
+    form: int = 0  # the form it lies in, 0 for none
+
+
+class Element(NamedTuple):
+    """An open element, with what it passes on to those in it."""
+
+    tag: str
+    place: int = INSIDE
+    section: int = 0
+    link: bool = False
+    listed: bool = False
+    heading: bool = False
+    form: int = 0
 
 
 def place_by_name(names: str) -> int:
@@ -88,18 +110,20 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = []  # element, place, section
+        self.open: list[Element] = []
         self.parts: list[str] = []
         self.link_chars = self.sections = 0
+        self.wraps_page = [True]  # for each form; the first stands for no form
 
-    def state(self) -> tuple[int, int]:
-        return self.open[-1][1:] if self.open else (INSIDE, 0)
+    def outer(self) -> Element:
+        return self.open[-1] if self.open else Element("")
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            place, section = self.state()
-            self.blocks.append(Block(text, section, self.link_chars, None if place <= FREED else False, place))
+            at = self.outer()
+            good = None if at.place <= FREED else False
+            self.blocks.append(Block(text, at.section, self.link_chars, good, at.place, at.listed, at.heading, at.form))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,7 +133,14 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        outer, section = self.state()
+        if self.outer().tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
+        _, outer, section, link, listed, heading, form = self.outer()
+        if tag == "form":
+            self.wraps_page.append(False)
+            form = len(self.wraps_page) - 1
+        elif tag in PAGE_PARTS:
+            self.wraps_page[form] = True
         if tag in ARTICLE and not section:
             self.sections += 1
             section = self.sections
@@ -124,18 +155,23 @@ class _Blocks(HTMLParser):
             place = OTHERS_ARTICLE if place >= OTHERS else FREED if outer in (FREED, NAMED) else INSIDE
         if place != outer and tag in INLINE:
             self.end_block()
-        self.open.append((tag, place, section))
+        link = link or (tag == "a" and any(name == "href" for name, _ in attrs))
+        if tag in ARTICLE:
+            listed = False
+        self.open.append(Element(tag, place, section, link, listed or tag in LISTS, heading or tag in HEADINGS, form))
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in INLINE or (at is not None and self.open[at][1] != (self.open[at - 1][1] if at else INSIDE)):
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
+        if tag not in INLINE or (at is not None and self.open[at].place != (self.open[at - 1].place if at else INSIDE)):
             self.end_block()
         if at is not None:
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.outer().tag == "head" and not data.isspace():
+            self.open.pop()
         self.parts.append(data)
-        if any(tag == "a" for tag, *_ in self.open[-4:]):
+        if self.outer().link:
             self.link_chars += len("".join(data.split()))
 
 
@@ -145,13 +181,15 @@ def judge(blocks: list[Block]) -> None:
     Blocks that their element excludes say nothing about their neighbours, and
     text without known stop words may be in any language, so neither of them
     takes a page's text away. An article inside an element with an excluded
-    name is kept, but does not outweigh text around it.
+    name is kept, but does not outweigh text around it. Within an article only
+    lists of links go; a headline or paragraph may well be a link.
     """
     blocks = [b for b in blocks if b.good is None]
     has_article, long = any(b.section and b.place == INSIDE for b in blocks), set()
     for i, b in enumerate(blocks):
         words, letters = _LETTERS.findall(b.text.lower()), len(b.text.replace(" ", ""))
-        if (has_article and not b.section) or b.link_chars > MAX_LINK_SHARE * letters:
+        is_links = b.link_chars > MAX_LINK_SHARE * letters and (b.listed or not b.section)
+        if (has_article and not b.section) or is_links:
             b.good = False
         elif len(words) >= MIN_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
             b.good = True
@@ -173,9 +211,12 @@ def main_text(html: str | None) -> str:
     parser.feed(_UNFINISHED.sub("", html or ""))
     parser.close()
     parser.end_block()
+    for b in parser.blocks:
+        if not parser.wraps_page[b.form]:
+            b.good, b.place = False, NEVER
     judge(parser.blocks)
-    if not any(b.good and len(b.text) >= MIN_LETTERS for b in parser.blocks):
-        # What others wrote is the main text of a page that has no other, such as a thread of replies.
+    if all(b.heading and not b.section for b in parser.blocks if b.good):
+        # What others wrote is the main text of a page that has no other, such as a thread of replies under its title.
         for b in parser.blocks:
             b.good = b.good or b.place == OTHERS_ARTICLE
     return "\n".join(b.text for b in parser.blocks if b.good)

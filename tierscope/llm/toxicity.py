@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierscope.llm.tables import read_table
 from tierscope.llm.words import LOWER, mixed, pieces, word_hashes
@@ -110,7 +111,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), *rest.columns], ["words", *rest.schema.names])
 
     # The drawn labels are few enough to send to every task, whatever the corpus.
-    rows = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn_id")).select("text", "drawn_id", *flags)
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn_id")).select("text", "drawn_id", *flags)
     schema = f"words binary, drawn_id bigint, {', '.join(f'{x} boolean' for x in flags)}"
     rows = rows.mapInArrow(read, schema).toArrow()
     sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in rows.column("words")]
@@ -131,13 +132,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
     return chain
 
 
-def toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> DataFrame:
+def toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str], with_text: bool = False) -> DataFrame:
     """The probability of each category for every document, and whether the last one, which builds on all others, rejects it.
 
     Null and empty texts have no words and get the chance of a text without
     telling ones. Rows are judged each. Only ``doc_id`` and ``text`` are read,
-    so other columns cannot clash.
+    so other columns cannot clash. ``with_text`` returns each text beside its
+    verdict.
     """
+    kept = ["doc_id", "text"] if with_text else ["doc_id"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +148,10 @@ def toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -
                 earlier = np.zeros((n, 0))
                 for model in chain:
                     earlier = np.column_stack([earlier, model.predict(words, texts, earlier)])
-                ids = batch.column("doc_id").slice(first, n)
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, earlier.T)], ["doc_id", *categories])
+                own = batch.select(kept).slice(first, n)
+                yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, earlier.T)], [*kept, *categories])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{x} double' for x in categories)}"
+    schema = T.StructType([*(docs.schema[x] for x in kept), *(T.StructField(x, T.DoubleType()) for x in categories)])
     judged = docs.select("doc_id", "text").mapInArrow(judge, schema)
     return judged.withColumn("rejected", F.col(categories[-1]) >= REJECT_FROM)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes worked on at once; a longer text is one piece.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 WHITE_SPACE = np.zeros(256, dtype=bool)
