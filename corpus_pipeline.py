@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierscope.llm.byte_bpe import decode_documents, encode_documents, load_encoder
+from tierscope.llm.byte_bpe import encode_documents, load_encoder
 from tierscope.llm.exact_dedup import exact_duplicates
 from tierscope.llm.mixing import mix_sources, word_count
 from tierscope.llm.near_dedup import near_duplicates
@@ -14,18 +14,22 @@ from tierscope.llm.toxicity import fit_chain, label_categories, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Rows that the classifier doesn't reject, all columns as they were; null and empty texts stay."""
     categories = label_categories()
     chain = fit_chain(docs, read_table(spark, sf_dir, "labels"), categories)
-    # Whole rows go in place of their ids, so each comes back with its own verdict.
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return toxicity(rows, chain, list(categories)).where(~F.col("rejected")).select("doc_id.*")
+    # A row's other columns go in place of its id, so that each comes back with its own verdict.
+    others = [c for c in docs.columns if c != "text"]
+    judged = toxicity(docs.select(F.struct(*others).alias("doc_id"), "text"), chain, list(categories), with_text=True)
+    return judged.where(~F.col("rejected")).select("doc_id.*", "text").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of rows with equal texts but for ASCII case, the one with the largest id; null and empty texts are equal."""
     return keep_one_of_each(docs, lambda rows: exact_duplicates(rows).select("doc_id", "keep_id"), largest=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of linked texts, the row with the smallest id; texts without words stay."""
     return keep_one_of_each(docs, lambda rows: near_duplicates(rows).select("doc_id", "component_id"), largest=False)
 
 
@@ -47,9 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
-    encoder = load_encoder()
-    decoded = decode_documents(encode_documents(docs, encoder), encoder)
+    """Token ids of each document, and the text that they decode to; null and empty texts have no ids."""
+    decoded = encode_documents(docs, load_encoder(), decode=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 
@@ -63,6 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, each to the stored result of the one before; an empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
