@@ -44,7 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     # Structs with nulls in the same fields are equal.
     met = docs.withColumn("__key", key).join(taken, F.col("__key") == F.col("__taken"))
-    place = F.row_number().over(Window.partitionBy("__key").orderBy(F.xxhash64("text")))
+    # By the other side's key, as which the join has dealt the rows out already; texts move once.
+    place = F.row_number().over(Window.partitionBy("__taken").orderBy(F.xxhash64("text")))
     repeated = met.withColumn("__place", place).withColumn("__copies", F.get("__counts", F.col("__place") - 1))
     repeated = repeated.where("__copies > 0")
     return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
