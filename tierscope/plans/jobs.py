@@ -61,15 +61,13 @@ def build_price_tables(
 def write_price_tables(tables: PriceTables, out_dir: str) -> dict[str, str]:
     """Write the audit, current prices and ranges of ``tables``; return their folders.
 
-    Market medians feed all three tables, so they are checkpointed once to the
-    shared folder. The window's kept offers feed two, so they are persisted for
+    The window's kept offers feed two, so they are persisted for
     the run (lost blocks are recomputed from lineage) and released at the end.
     The three tables are independent, so their writes are submitted as
     concurrent Spark jobs and fill the cluster while one job's stages are
     narrow.
     """
     paths = price_table_paths(out_dir)
-    tables.checkpoint_medians()
     tables.resolve_latest()
     kept = tables.kept_window.persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {AUDIT: tables.audit, CURRENT: tables.current_prices, RANGES: tables.price_ranges}
@@ -116,7 +114,6 @@ def estimate_prices(spark: SparkSession, tables: PriceTables, out_dir: str) -> D
     ``estimated_prices``, and both the estimates' error and that of a part's
     plain median price under ``estimate_errors``.
     """
-    tables.checkpoint_medians()
     earlier = tables.kept.where(F.col("round_no") < tables.latest)
     folder, estimates_path = os.path.join(out_dir, "typical_prices"), os.path.join(out_dir, "estimated_prices")
     paths = {group: os.path.join(folder, group) for group in estimates.GROUPS}

@@ -1,7 +1,8 @@
 """The price job's frames, built once and shared by every table that needs them.
 
-``PriceTables`` is lazy: each attribute is a DataFrame plan, and nothing runs
-until a caller writes or collects one. Frames used by several outputs are
+``PriceTables`` is lazy: each attribute is a DataFrame plan, and nothing but
+the latest round and the market medians runs before a caller writes or collects
+one. Frames used by several outputs are
 defined once, so Spark reuses their exchanges within a query.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tierscope.operators import compare, current, history, outliers
 from tierscope.operators.clean import clean_offers
 from tierscope.operators.history import LOOKBACK_ROUNDS
-from tierscope.plans.workspace import shared_root
+from tierscope.plans.workspace import output_dir
 
 
 class PriceTables:
@@ -89,19 +90,23 @@ class PriceTables:
     def medians(self) -> DataFrame:
         return outliers.market_medians(self.quotes)
 
-    def checkpoint_medians(self) -> DataFrame:
-        """Materialise the market medians in the shared checkpoint folder and use that copy.
+    @cached_property
+    def stored_medians(self) -> DataFrame:
+        """The market medians as a table in the shared folder, written on first use.
 
         Every later table reads the medians, so computing them once and cutting
         their lineage also spares recomputing them when an executor is lost.
+        Read from a table, both sides of the join with them are shuffled for
+        it alone, and Spark can split a market that holds much of the feed.
         """
-        shared_root(self.offers.sparkSession)
-        self.__dict__["medians"] = self.medians.checkpoint(eager=True)
-        return self.medians
+        spark = self.offers.sparkSession
+        path = output_dir(spark, "market_medians")
+        self.medians.write.parquet(path)
+        return spark.read.schema(self.medians.schema).parquet(path)
 
     @cached_property
     def scores(self) -> DataFrame:
-        return outliers.quote_scores(self.quotes, self.medians)
+        return outliers.quote_scores(self.quotes, self.stored_medians)
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -110,14 +115,14 @@ class PriceTables:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept offers of every round."""
-        return outliers.kept_offers(self.clean, self.medians, **self.limits)
+        return outliers.kept_offers(self.clean, self.stored_medians, **self.limits)
 
     @cached_property
     def kept_window(self) -> DataFrame:
         """Kept offers of the history window only; markets never span rounds, so
         cutting the cleaned offers first leaves every window quote's score unchanged."""
         window = self.clean.where(F.col("round_no") >= self._latest_col() - self.lookback)
-        return outliers.kept_offers(window, self.medians, **self.limits)
+        return outliers.kept_offers(window, self.stored_medians, **self.limits)
 
     @cached_property
     def current_offers(self) -> DataFrame:

@@ -184,7 +184,6 @@ def cheapest_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest round merged into a stored table of all rounds before it."""
     tables = tables_of(spark, data_dir)
-    tables.checkpoint_medians()
     out, is_latest = output_dir(spark, "last_known_prices"), F.col("round_no") == tables.latest
     jobs.merge_last_known_table(spark, out, tables.kept.where(~is_latest))
     return jobs.merge_last_known_table(spark, out, tables.kept.where(is_latest))
