@@ -234,6 +234,27 @@ def test_counts_follow_edits(spark):
     assert {r.doc_id: r.chars_after for r in count_after_edits(edited).collect()} == {1: 5, 2: 0, 3: 1}
 
 
+def test_growing_text_encodes_little_more_than_its_edits():
+    count, text = load_counter(), ""
+    tree = TokenTree(text, count)
+    for i in range(2_000):
+        at = len(text) // 10 * 5  # between two words
+        tree.edit(at, 0, " word")
+        text = text[:at] + " word" + text[at:]
+    assert "".join(tree.leaves) == text and tree.n_tokens == count(text)
+    assert tree.encoded_chars < 2_000 * 2_000 and max(map(len, tree.leaves)) < 1_000
+
+
+def test_one_document_does_not_reject_its_host(spark):
+    """Half of the hosts have one document full of symbols; one large host has many of them."""
+    clean = " ".join(f"word{i}" for i in range(80))
+    bad = " ".join(f"#{i}#$%&|#$%" for i in range(80))
+    rows = [(i, bad if i % 2 else clean, f"host{i}") for i in range(200)]
+    rows += [(1000 + i, clean if i % 20 == 0 else bad, "large") for i in range(400)]
+    found = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(found[i] for i in range(200)) and not any(found[1000 + i] for i in range(400))
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title><script>var x='</p>';</script></head><body><nav><a href=/>Home</a></nav>"

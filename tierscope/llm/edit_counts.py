@@ -25,22 +25,31 @@ LEAF_CHARS = 400
 _CUT = re.compile(r"(?<=\S)(?=\s)")
 
 
+def cut_leaves(text: str) -> list[str]:
+    """Parts of about ``LEAF_CHARS`` characters, cut where no pre-token is."""
+    leaves, start = [], 0
+    while start < len(text):
+        cut = _CUT.search(text, start + LEAF_CHARS)
+        end = cut.start() if cut else len(text)
+        leaves.append(text[start:end])
+        start = end
+    return leaves or [""]
+
+
 class TokenTree:
     """Token counts of a text under edits; ``count`` gives the tokens of a string."""
 
     def __init__(self, text: str, count: Callable[[str], int]):
         self.count, self.encoded_chars = count, 0
-        self.leaves, start = [], 0
-        while start < len(text):
-            cut = _CUT.search(text, start + LEAF_CHARS)
-            end = cut.start() if cut else len(text)
-            self.leaves.append(text[start:end])
-            start = end
-        self.leaves = self.leaves or [""]
+        self.leaves = cut_leaves(text)
+        self._build([self._encode(leaf) for leaf in self.leaves])
+
+    def _build(self, tokens: list[int]) -> None:
+        """Sum up the leaves, whose ``tokens`` are known."""
         self.width = 1 << (len(self.leaves) - 1).bit_length()
-        self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
-        for i, leaf in enumerate(self.leaves):
-            self.chars[self.width + i], self.tokens[self.width + i] = len(leaf), self._encode(leaf)
+        rest = [0] * (self.width - len(self.leaves))
+        self.chars = [0] * self.width + [len(leaf) for leaf in self.leaves] + rest
+        self.tokens = [0] * self.width + tokens + rest
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
@@ -81,6 +90,11 @@ class TokenTree:
         while last + 1 < len(self.leaves) and not (text[-1:].strip() and self.leaves[last + 1][:1].isspace()):
             last += 1
             text += self.leaves[last]
+        if len(text) > 2 * LEAF_CHARS * (last - first + 1):  # outgrown: more leaves, of which only these are encoded
+            tokens, parts = self.tokens[self.width : self.width + len(self.leaves)], cut_leaves(text)
+            self.leaves[first : last + 1], tokens[first : last + 1] = parts, [self._encode(part) for part in parts]
+            self._build(tokens)
+            return
         parts = [text] + [""] * (last - first)
         if last > first:  # share the text out again, so that leaves stay short
             cuts = [m.start() for m in _CUT.finditer(text)]

@@ -22,6 +22,8 @@ MAX_DUPLICATE_LINE_SHARE = 0.3
 WORD_LENGTHS = (2.0, 12.0)
 #: A host is rejected when more than this share of its documents fails, after shrinking.
 MAX_HOST_FAIL_RATE = 0.5
+#: A host is rejected only where its rate lies above by so many standard deviations of what is known of it.
+SURENESS = 1.64
 #: Bounds on the prior's weight in documents; equal rates everywhere would make it infinite.
 PRIOR_WEIGHTS = (2.0, 1000.0)
 
@@ -95,8 +97,10 @@ def host_verdicts(counts: DataFrame) -> DataFrame:
     """Per host, the share of documents that fail any rule, shrunk by a beta prior fitted to all hosts.
 
     The prior has the hosts' mean rate and, by the method of moments, the
-    weight that their spread implies: where hosts hardly differ, a few failures
-    say little about one of them.
+    weight that their spread implies beyond the chance spread of hosts with few
+    documents: where hosts hardly differ, a few failures say little about one
+    of them. A host is rejected when its shrunk rate is surely above the limit,
+    so a single document never speaks for its host.
     """
     mean_length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
     fails = (
@@ -107,16 +111,20 @@ def host_verdicts(counts: DataFrame) -> DataFrame:
     )
     hosts = counts.groupBy("host").agg(F.count("*").alias("n"), F.count_if(fails).alias("failed"))
     rate = F.col("failed") / F.col("n")
-    spread = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("var"))
+    spread = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("n")).alias("chance"))
     low, high = PRIOR_WEIGHTS
-    weight = F.when(F.col("var") > 0, F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1).otherwise(high)
+    # Of the largest possible spread, ``chance`` is due to small hosts even where all are alike.
+    share = F.try_divide(F.col("var"), F.col("mean") * (1 - F.col("mean")))
+    real = F.try_divide(share - F.col("chance"), 1 - F.col("chance"))
+    weight = F.when(real > 0, 1 / real - 1).otherwise(high)
     prior = spread.select("mean", F.greatest(F.lit(low), F.least(F.lit(high), weight)).alias("weight"))
     shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
+    deviation = F.sqrt(shrunk * (1 - shrunk) / (F.col("n") + F.col("weight") + 1))
     # The prior is one row.
     return hosts.join(F.broadcast(prior)).select(
         F.col("host").alias("judged_host"),
         shrunk.alias("host_fail_rate"),
-        (shrunk > MAX_HOST_FAIL_RATE).alias("host_rejected"),
+        (shrunk - SURENESS * deviation > MAX_HOST_FAIL_RATE).alias("host_rejected"),
     )
 
 
