@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tierscope.sources.sinks import read_avro, read_saved_table, save, write_avro, write_csv, write_parquet
+from tierscope.sources.sinks import read_avro, read_saved_table, write_avro, write_avro_and_csv, write_csv, write_parquet
 
 
 def test_parquet_overwrite(spark, scratch):
@@ -45,8 +45,8 @@ def test_avro_round_trip_nested(spark, scratch):
     assert any(f.endswith(".snappy.avro") or f.endswith(".avro") for f in os.listdir(path))
 
 
-def test_other_kind_writes_both(spark, scratch):
-    avro, csv = save(spark.range(3), os.path.join(scratch, "both"), "avro+csv")
+def test_avro_and_csv_hold_the_same_rows(spark, scratch):
+    avro, csv = write_avro_and_csv(spark.range(3), os.path.join(scratch, "both"))
     assert read_avro(spark, avro).count() == 3 and len(glob.glob(os.path.join(csv, "part-*.csv"))) == 1
 
 

@@ -61,11 +61,10 @@ def build_price_tables(
 def write_price_tables(tables: PriceTables, out_dir: str) -> dict[str, str]:
     """Write the audit, current prices and ranges of ``tables``; return their folders.
 
-    The window's kept offers feed two, so they are persisted for
-    the run (lost blocks are recomputed from lineage) and released at the end.
-    The three tables are independent, so their writes are submitted as
-    concurrent Spark jobs and fill the cluster while one job's stages are
-    narrow.
+    The window's kept offers feed two of them, so they are persisted for the
+    run (lost blocks are recomputed from lineage) and released at the end. The
+    tables are independent, so their writes are submitted as concurrent Spark
+    jobs and fill the cluster while one job's stages are narrow.
     """
     paths = price_table_paths(out_dir)
     tables.resolve_latest()
@@ -130,7 +129,7 @@ def estimate_prices(spark: SparkSession, tables: PriceTables, out_dir: str) -> D
 
 def part_sample_paths(out_dir: str, month: str, top_k: int, size: int) -> tuple[str, str]:
     """Folders of the top parts and category samples of one month, under ``yyyyMM``."""
-    folder = os.path.join(out_dir, "part_samples_" + month.replace("/", ""))
+    folder = os.path.join(out_dir, month.replace("/", ""))
     return os.path.join(folder, f"top_{top_k}_clicks"), os.path.join(folder, f"random_{size}_per_category")
 
 

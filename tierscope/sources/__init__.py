@@ -7,7 +7,6 @@ from tierscope.sources.sinks import (
     write_parquet,
     read_avro,
     read_saved_table,
-    save,
 )
 from tierscope.sources.tables import (
     read_offers,
@@ -33,5 +32,4 @@ __all__ = [
     "write_avro_and_csv",
     "read_avro",
     "read_saved_table",
-    "save",
 ]

@@ -86,17 +86,6 @@ def write_avro_and_csv(df: DataFrame, path: str) -> tuple[str, str]:
     return avro, csv
 
 
-def save(df: DataFrame, path: str, kind: str = "parquet"):
-    """Write ``df`` in format ``kind``: parquet, csv, avro, or anything else for Avro and CSV."""
-    if kind == "parquet":
-        return write_parquet(df, path)
-    if kind == "csv":
-        return write_csv(df, path)
-    if kind == "avro":
-        return write_avro(df, path)
-    return write_avro_and_csv(df, path)
-
-
 def read_saved_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read a Parquet table written by an earlier job, failing clearly when it is missing."""
     try:
