@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 import tiktoken
 import zstandard
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [sys.path[0], os.environ.get("PYTHONPATH")]))
 
 import corpus_pipeline
-from tierscope.llm import passages
+from tierscope.llm import near_dedup, passages
 from tierscope.llm.byte_bpe import RANKS_FILE, SPLIT, load_encoder, token_digests
 from tierscope.llm.edit_counts import TokenTree, count_after_edits, load_counter
 from tierscope.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, exact_duplicates_of_documents
@@ -95,6 +96,67 @@ def test_near_duplicates(docs, rows, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_crowded_groups_keep_every_link(spark, monkeypatch):
+    """Made-up texts: many near copies of one text, chains that leave it step by step, and pairs beside it."""
+    monkeypatch.setattr(near_dedup, "PART", 16)
+    r = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        words[r.randrange(60)] = f"x{i}"
+        rows.append(words)
+    for chain in range(12):
+        words = list(base)
+        for step in range(1, 6):
+            words = [*words[:-4 * step], *[f"c{chain}s{step}n{k}" for k in range(3)], *words[len(words) - 4 * step + 3 :]]
+            rows.append(words)
+    for pair in range(20):
+        own = [f"p{pair}n{k}" for k in range(14)]
+        rows += [base[:46] + own, base[:46] + own[:-1] + ["end"]]
+    ids = list(range(len(rows)))
+    r.shuffle(ids)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in zip(ids, rows)], "doc_id bigint, text string").repartition(4)
+    sets = {i: {tuple(w[k : k + 4]) for k in range(len(w) - 3)} for i, w in zip(ids, rows)}
+    component = {i: i for i in ids}
+
+    def top(i):
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    for a in ids:
+        for b in ids:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                component[high] = low
+    assert {x.doc_id: x.component_id for x in near_duplicates(docs, words=4).collect()} == {i: top(i) for i in ids}
+    assert 1 < len({top(i) for i in ids}) < len(ids)
+
+
+def test_rows_that_meet_grow_with_a_dense_group(spark, monkeypatch):
+    """Ten times the members of one dense group send ten times the rows, and none meet again."""
+    monkeypatch.setattr(near_dedup, "PART", 32)
+    sent, apart = [], []
+    links, rows_apart = near_dedup._links, near_dedup._apart
+
+    def counted(members, percent):
+        sent.append(members.count())
+        return links(members, percent)
+
+    def counted_apart(rows, roots):
+        apart.append(rows_apart(rows, roots).count())
+        return rows_apart(rows, roots)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    monkeypatch.setattr(near_dedup, "_apart", counted_apart)
+    for n in (200, 2000):
+        signed = spark.range(n).select(F.lit(1).alias("band"), F.col("id").alias("rep"))
+        own = spark.range(n).select(F.col("id").alias("own_rep"), F.lit(bytes(4 * near_dedup.VALUES)).alias("signature"))
+        assert near_dedup._linked(signed, "band", own, 80).where("root = 0").count() == n - 1
+    assert sent == [400, 4000] and apart == [0, 0]
+
+
 def test_repeated_passages(docs, rows, none):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows):

@@ -32,7 +32,7 @@ VALUES = BANDS * BAND_VALUES
 BATCH = 16
 #: A pair is dropped when its chance to reach the threshold falls below this.
 MISS = 1e-5
-#: Members of a bucket or cluster that meet in one step; larger ones are split into pairs of parts.
+#: Members of a bucket or cluster that meet in one step; larger ones are cut into parts.
 PART = 1024
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -178,20 +178,52 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return members.select(columns).repartition("group").sortWithinPartitions("group").mapInArrow(link, "a bigint, b bigint")
 
 
-def _in_parts(rows: DataFrame, key: str) -> DataFrame:
-    """(group, rep) for the keys that two or more rows (key, rep) share.
+def _linked(rows: DataFrame, key: str, details: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of what links within the groups of ``key`` connect, for rows (key, rep).
 
-    A key with more than ``PART`` rows is split into parts, and every two parts
-    form a group, so each pair of rows meets and no group is large.
+    A key with more than ``PART`` rows is cut into parts in two ways, so that
+    rows of a dense group are linked over a few steps without meeting pair by
+    pair. Only rows that stay outside the key's largest component then meet
+    all others, so no link between components is lost.
     """
-    shared = rows.groupBy(F.col(key).alias("of")).agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    own = F.pmod(F.xxhash64("rep"), parts).cast("int")
-    others = F.when(parts == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), parts - 1), lambda x: x != own)
-    )
-    met = rows.join(shared, F.col(key) == F.col("of")).select(key, "rep", own.alias("own"), F.explode(others).alias("other"))
-    return met.select(F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")).alias("group"), "rep")
+    rows = rows.select(F.col(key).alias("of"), "rep")
+    shared = rows.groupBy(F.col("of").alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(shared, "shared-keys")
+    parts = F.ceil(F.col("n") / PART)
+    cuts = F.array(*[F.pmod(F.xxhash64(F.lit(cut), "rep"), parts) + cut * parts for cut in range(2)])
+    cuts = F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(cuts)
+    met = rows.join(shared, F.col("of") == F.col("key")).select("of", "rep", F.explode(cuts).alias("part"))
+    members = met.select(F.xxhash64("of", "part").alias("group"), "rep")
+    roots = components(_links(_with_details(members, details), percent))
+    crowded = shared.where(F.col("n") > PART).select("key")
+    if crowded.isEmpty():
+        return roots
+    crowd = rows.join(crowded, F.col("of") == F.col("key"), "left_semi")
+    apart = stored(_apart(crowd, roots), "rows-apart")
+    if apart.isEmpty():
+        return roots
+    found = _links(_with_details(apart, details), percent)
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
+
+
+def _with_details(members: DataFrame, details: DataFrame) -> DataFrame:
+    return members.join(details, F.col("rep") == F.col("own_rep")).drop("own_rep")
+
+
+def _apart(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """(group, rep) in which rows (of, rep) outside their key's largest component meet all rows of the key."""
+    placed = rows.join(roots, F.col("rep") == F.col("node"), "left").select("of", "rep", F.coalesce("root", "rep").alias("root"))
+    sizes = placed.groupBy(F.col("of").alias("key"), "root").agg(F.count("*").alias("m"))
+    keys = sizes.groupBy("key").agg(F.max(F.struct("m", "root")).alias("top"), F.sum("m").alias("n")).where("n > top.m")
+    outside, inside = F.ceil((F.col("n") - F.col("top.m")) / PART), F.ceil(F.col("top.m") / PART)
+    is_outside = F.col("root") != F.col("top.root")
+    place = F.xxhash64("rep")
+    own = F.when(is_outside, F.pmod(place, outside)).otherwise(outside + F.pmod(place, inside))
+    every = F.sequence(F.lit(0).cast("long"), outside + inside - 1)
+    others = F.filter(every, lambda x: (x != F.col("own")) & (F.col("is_outside") | (x < F.col("outside"))))
+    met = placed.join(keys, F.col("of") == F.col("key")).withColumns({"own": own, "is_outside": is_outside, "outside": outside})
+    met = met.select("of", "rep", "own", F.explode(others).alias("other"))
+    return met.select(F.xxhash64("of", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "rep")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -210,18 +242,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = stored(classes.where("least IS NOT NULL").select("set_key", F.col("least.doc_id").alias("rep"), "least.signature"), "distinct-sets")
     width = 4 * BAND_VALUES
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
-    buckets = _in_parts(classes.select(F.explode(keys).alias("band"), "rep"), "band")
     own = classes.select(F.col("rep").alias("own_rep"), "signature")
-    members = buckets.join(own, F.col("rep") == F.col("own_rep")).select("group", "rep", "signature")
-    clusters = components(_links(members, percent))
+    clusters = _linked(classes.select(F.explode(keys).alias("band"), "rep"), "band", own, percent)
     clusters = clusters.select("root", F.col("node").alias("rep")).unionByName(
         clusters.select("root", F.col("root").alias("rep")).distinct()
     )
     clusters = stored(clusters, "clusters")
     full = stored(_full_sets(docs, clusters, words), "full-sets")
-    meeting = _in_parts(clusters, "root")
-    meeting = meeting.join(full, F.col("rep") == F.col("doc_id")).join(own, F.col("rep") == F.col("own_rep"))
-    roots = components(_links(meeting.select("group", "rep", "signature", "shingles"), percent))
+    own = own.join(full, F.col("own_rep") == F.col("doc_id")).select("own_rep", "signature", "shingles")
+    roots = _linked(clusters, "root", own, percent)
     classes = classes.select(F.col("set_key").alias("class_key"), "rep").join(roots, F.col("rep") == F.col("node"), "left")
     classes = classes.select("class_key", F.coalesce("root", "rep").alias("root"))
     component = F.coalesce("root", "doc_id")

@@ -175,11 +175,12 @@ def shared_anchors(chunks: DataFrame, groups: int) -> DataFrame:
                 several = (2 * np.clip(differ, 1, (1 << 15) - 1) + (doc[new] != doc[last])).astype(np.uint16)
                 anchor = _short(anchor[new])
                 group = (anchor % np.uint32(groups)).astype(np.int64)
-                sets = [np.flatnonzero(group == g) for g in range(groups)]
+                order = np.argsort(group, kind="stable")
+                sets = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []
                 yield _table(
                     {
-                        "group": (list(range(groups)), pa.int64()),
-                        "chunk": ([row["chunk"]] * groups, pa.int64()),
+                        "group": ([group[x[0]] for x in sets], pa.int64()),
+                        "chunk": ([row["chunk"]] * len(sets), pa.int64()),
                         "anchors": ([_packed(anchor[x], "<u4") for x in sets], pa.binary()),
                         "several": ([_packed(several[x], "<u2") for x in sets], pa.binary()),
                     }
