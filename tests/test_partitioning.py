@@ -76,3 +76,19 @@ def test_hot_market_is_split(spark, table):
         final_plan = plan_text(found).split("Initial Plan")[0]
     assert got == expected and len(got) == 4000
     assert "SortMergeJoin(skew=true)" in final_plan
+
+
+def test_hot_listing_is_split(spark):
+    """One listing has most of the offers; pricing them on its quantities is dealt to several tasks."""
+    rows = [
+        offer(item_no="HOT" if i % 10 else f"I{i}", stock=1000 + i, ladder=ladder((1, 1.0 + i % 50 / 100), (10 + i % 7, 0.9)))
+        for i in range(4000)
+    ]
+    offers = offers_df(spark, rows).repartition(16)  # as from many files
+    expected = _rows(PriceTables(offers).price_ranges)
+    with skew_splits(spark):
+        found = PriceTables(offers).price_ranges
+        got = _rows(found)
+        final_plan = plan_text(found).split("Initial Plan")[0]
+    assert got == expected and got
+    assert "SortMergeJoin(skew=true)" in final_plan

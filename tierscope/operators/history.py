@@ -58,16 +58,16 @@ def quantity_grid(history: DataFrame, current: DataFrame) -> DataFrame:
     return history.select(*KEPT).join(grid_quantities(history, current), LISTING, "inner")
 
 
-def distinct_offers(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def distinct_offers(history: DataFrame) -> DataFrame:
     """History offers reduced to their distinct point-deciding columns, with the quote maximum.
 
     Repeats and identical re-scrapes collapse; the quote maximum is a function
     of the ladder, so carrying it splits no group.
     """
-    return history.select(*by, *HISTORY_OFFER, "quote_max").distinct()
+    return history.select(*HISTORY_OFFER, "quote_max").distinct()
 
 
-def priced_grid(offers: DataFrame, is_current: Column, by: Sequence[str] = ()) -> DataFrame:
+def priced_grid(offers: DataFrame, is_current: Column) -> DataFrame:
     """Distinct history offers priced at their listing's grid quantities, purchasable points only.
 
     ``offers`` come from :func:`distinct_offers`, so every (offer, quantity)
@@ -86,16 +86,15 @@ def priced_grid(offers: DataFrame, is_current: Column, by: Sequence[str] = ()) -
         F.transform("ladder", lambda t: t["quantity"]),
         F.when(is_current, F.array(F.col("stock"))).otherwise(F.array().cast("array<bigint>")),
     )
-    keys = [*LISTING_KEYS[:1], *by, *LISTING_KEYS[1:]]
     quantities = (
-        offers.select(*keys, F.explode(needs).alias("quantity"))
+        offers.select(*LISTING_KEYS, F.explode(needs).alias("quantity"))
         .where(F.col("quantity").isNotNull())
         .distinct()
     )
-    grid = offers.join(quantities.hint("merge"), keys, "inner")
+    grid = offers.join(quantities.hint("merge"), LISTING_KEYS, "inner")
     price = price_at("ladder", "quantity")
     keep = purchasable(price, F.col("quantity"), F.col("stock"), F.col("min_qty"))
-    return grid.select(*by, *HISTORY_OFFER, price.alias("price"), "quantity").where(keep)
+    return grid.select(*HISTORY_OFFER, price.alias("price"), "quantity").where(keep)
 
 
 def history_price_points(history: DataFrame, latest: Column | int) -> DataFrame:
@@ -104,7 +103,14 @@ def history_price_points(history: DataFrame, latest: Column | int) -> DataFrame:
 
 
 def _ranges(points: DataFrame, by: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
+    """Statistics of ``price`` per listing and quantity.
+
+    The narrow points are dealt anew by listing and quantity. Otherwise the
+    statistics would rely on the grid join's partitioning, which keeps Spark
+    from splitting a listing that holds much of the feed.
+    """
     keys = [*LISTING_KEYS[:1], "quantity", *by, *LISTING_KEYS[1:]]
+    points = points.select(*keys, "price").repartition(*keys)
     if exact:
         stats = nearest_rank_stats(points, keys, "price", QUARTILES, moments=MOMENTS)
     else:
@@ -125,18 +131,29 @@ def approx_price_ranges(points: DataFrame, by: Sequence[str] = (), accuracy: int
 def backfill_price_ranges(kept: DataFrame, lookback: int = LOOKBACK_ROUNDS) -> DataFrame:
     """Price ranges as they stood at every round, each round in turn taken as the latest.
 
-    Kept offers are reduced to distinct offers first, then each is assigned to
-    the ``lookback + 1`` as-of rounds whose window holds it, restricted to
-    rounds that have kept offers; stock levels come from the as-of round
-    itself. Deduplicating before the spread keeps the widest aggregation at
-    the size of the input rather than seven times it, and one keyed pipeline
-    computes every round.
+    An offer counts in its own round and the ``lookback`` rounds after it,
+    restricted to rounds that have kept offers. Its listing's grid there has
+    the break quantities of the offers that count, and the stock levels of
+    the round itself. Each quantity carries the rounds whose grids have it,
+    so every offer is priced once per quantity, and only the narrow points
+    are spread over the rounds.
     """
     offers = distinct_offers(kept)
     rounds = offers.select(F.col("round_no").alias("as_of_round")).distinct()
-    spread = offers.select(
-        "*", F.explode(F.sequence(F.col("round_no"), F.col("round_no") + lookback)).alias("as_of_round")
-    ).join(rounds, "as_of_round", "inner")
-    by = ["as_of_round"]
-    points = priced_grid(spread, F.col("round_no") == F.col("as_of_round"), by)
-    return price_ranges(points, by)
+    counts_in = F.sequence(F.col("round_no"), F.col("round_no") + lookback)
+    needs = F.concat(
+        F.transform("ladder", lambda t: F.struct(t["quantity"].alias("quantity"), counts_in.alias("rounds"))),
+        F.array(F.struct(F.col("stock").alias("quantity"), F.array("round_no").alias("rounds"))),
+    )
+    quantities = (
+        offers.select(*LISTING_KEYS, F.inline(needs))
+        .where(F.col("quantity").isNotNull())
+        .groupBy(*LISTING_KEYS, "quantity")
+        .agg(F.array_distinct(F.flatten(F.collect_set("rounds"))).alias("grids"))
+    )
+    grid = offers.join(quantities.hint("merge"), LISTING_KEYS, "inner").where(F.arrays_overlap(counts_in, "grids"))
+    price = price_at("ladder", "quantity")
+    points = grid.where(purchasable(price, F.col("quantity"), F.col("stock"), F.col("min_qty"))).select(
+        *LISTING_KEYS, "quantity", price.alias("price"), F.explode(F.array_intersect(counts_in, "grids")).alias("as_of_round")
+    )
+    return price_ranges(points.join(rounds, "as_of_round", "left_semi"), ["as_of_round"])
