@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators import clean as cleaning
-from tierscope.operators import clicks, compare, currency, current, history, orders, outliers, report, supply, trends
+from tierscope.operators import clicks, compare, currency, current, families, history, orders, outliers, report, supply, trends
 from tierscope.operators import price_index as index
 from tierscope.plans import jobs
 from tierscope.plans.price_tables import PriceTables
@@ -434,3 +434,6 @@ def export_report_avro_and_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.build_price_tables(spark, table_path(data_dir, "offers"), out)
     return jobs.export_report_avro_and_csv(spark, out, top_path, os.path.join(out, jobs.REPORT))
 
+
+def part_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return families.part_families(offers_of(spark, data_dir))
