@@ -2,13 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from builders import click, clicks_df, ladder, offer, offers_df
 from tierscope.operators import clicks
 from tierscope.plans.price_tables import PriceTables
 from tierscope.schema import OFFER_COLUMNS
 from tierscope.streaming import clicks as click_streams
 from tierscope.streaming import offers as offer_streams
-from tierscope.streaming.tables import read_batches
+from tierscope.streaming.tables import BucketTable, read_batches
 
 # Three deliveries in arrival order, made up for the test; the last one carries
 # late offers for round 9 that change that market's median, and a repeated row.
@@ -104,8 +107,64 @@ def test_click_streams_match_batch(spark, scratch):
             spark, feed + "/*", top, os.path.join(scratch, "c2"), top_k=2, files_per_trigger=1
         ).awaitTermination()
     expected = clicks.click_totals(clicks.site_month_clicks(clicks_df(spark, rows)))
-    assert _rows(spark.read.parquet(totals)) == _rows(expected)
+    assert _rows(click_streams.click_totals_table(spark, totals)) == _rows(expected)
     assert [(r.part, r.click_count) for r in spark.read.parquet(top).orderBy("click_count", ascending=False).collect()] == [
         ("A", 7),
         ("B", 5),
     ]
+
+
+def _buckets_of(folder, version):
+    return {name for name in os.listdir(os.path.join(folder, "data", str(version))) if name.startswith("bucket=")}
+
+
+def test_late_offer_rewrites_only_its_bucket_of_markets(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    first = [offer(part=f"PN-{i}", distributor=d, ladder=ladder((1, p))) for i in range(40) for d, p in [("D1", 1.0), ("D2", 30.0)]]
+    late = [offer(part="PN-7", distributor=f"D{k}", ladder=ladder((1, 30.0 + k))) for k in range(3, 6)]
+    for i, rows in enumerate([first, late]):
+        offers_df(spark, rows).write.parquet(os.path.join(feed, str(i)))
+        offer_streams.maintain_price_tables(spark, feed + "/*", root, current=False, ranges=False).awaitTermination()
+    scores = offer_streams.RoundState(root).scores
+    assert len(_buckets_of(scores, 0)) > 5 and len(_buckets_of(scores, 1)) == 1
+    audited = {r.part for r in offer_streams.audit_table(spark, root).collect()}
+    assert audited == {f"PN-{i}" for i in range(40)} - {"PN-7"}
+
+
+def test_price_tables_are_empty_without_sellable_offers(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    offers_df(spark, [offer(stock=0)]).write.parquet(os.path.join(feed, "0"))
+    offer_streams.maintain_price_tables(spark, feed + "/*", root).awaitTermination()
+    batch = PriceTables(_all_offers(spark))
+    for table, like in [
+        (offer_streams.audit_table, batch.audit),
+        (offer_streams.current_prices_table, batch.current_prices),
+        (offer_streams.price_ranges_table, batch.price_ranges),
+    ]:
+        rows = table(spark, root)
+        assert rows.columns == like.columns and rows.count() == 0
+
+
+def test_bucket_table_survives_a_stop_before_its_log_entry(spark, scratch, monkeypatch):
+    table = BucketTable(scratch, "k bigint, n bigint", F.col("k") % 4)
+
+    def add(stored, new):
+        return stored.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k bigint, n bigint")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    assert table.read(spark).count() == 0
+    table.update(batch((1, 1), (2, 1), (5, 1)), add, 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.update(batch((1, 10)), add, 1)
+    assert _rows(table.read(spark)) == [(1, 1), (2, 1), (5, 1)]
+    for _ in range(2):
+        table.update(batch((1, 10)), add, 1)
+        assert _rows(table.read(spark)) == [(1, 11), (2, 1), (5, 1)]
+    assert _buckets_of(scratch, 1) == {"bucket=1"}

@@ -1,11 +1,10 @@
 """Offer streams: cleaning, validation, and the audit, current prices and ranges kept up to date.
 
-The price tables are maintained per round. Each micro-batch appends its
-cleaned rows to a table partitioned by round, then recomputes only what the
-batch can change: the audit rows of the rounds it touched, the current prices
-when it touches or advances the latest round, and the ranges when it touches
-the seven-round window. Markets never span rounds, so reading those round
-partitions is enough to score every affected quote exactly.
+The audit is kept as the scores of all distinct quotes, in buckets of markets:
+a micro-batch scores anew only the buckets that it has quotes for. For current
+prices and ranges it appends its cleaned rows to a table partitioned by round,
+then recomputes the prices when it touches or advances the latest round, and the
+ranges when it touches the seven-round window.
 """
 
 from __future__ import annotations
@@ -18,13 +17,21 @@ from pyspark.sql import types as T
 
 from tierscope.operators.clean import CLEAN_COLUMNS, clean_offers, with_reasons
 from tierscope.operators.history import LOOKBACK_ROUNDS
+from tierscope.operators.outliers import SCORE_COLUMNS, market_medians, outlier_audit, quote_price_stats, quote_scores
 from tierscope.plans.price_tables import PriceTables
-from tierscope.schema import OFFER_COLUMNS, OFFERS
+from tierscope.plans.workspace import shared_root
+from tierscope.schema import OFFER_COLUMNS, OFFERS, QUOTE
 from tierscope.sources.tables import stream_offers
-from tierscope.streaming.tables import read_batches, replace_partitions, replace_table, write_batch
+from tierscope.streaming.tables import BucketTable, read_batches, read_table, replace_table, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
+#: Parts that the markets of each round are dealt to; a late offer rewrites the scores of one.
+MARKET_BUCKETS = 16
+SCORES = """region string, round_no int, part string, manufacturer string, distributor string,
+    ladder array<struct<quantity:bigint,price:double>>, market_median double, quote_median double,
+    quote_max double, ratio double, max_ratio double"""
+
 
 def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
@@ -70,7 +77,7 @@ def stream_validate_offers(
 
 
 class RoundState:
-    """Folders of the per-round offer state and of the maintained tables."""
+    """Folders of the stored offers and quote scores, and of the maintained tables."""
 
     def __init__(self, root: str):
         self.root = root
@@ -104,6 +111,20 @@ def _clean_rows(spark: SparkSession, state: RoundState, rounds: list | None = No
     return rows.where(cond)
 
 
+def _scores(state: RoundState) -> BucketTable:
+    place = F.pmod(F.xxhash64("region", "part", "manufacturer"), F.lit(MARKET_BUCKETS))
+    return BucketTable(state.scores, SCORES, F.coalesce("round_no", F.lit(0)) * MARKET_BUCKETS + place)
+
+
+def _rescored(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Scores of the stored and new quotes against the medians of both together."""
+    columns = [*QUOTE, "quote_median", "quote_max"]
+    quotes = stored.select(columns).unionByName(new.select(columns)).distinct()
+    shared_root(quotes.sparkSession)
+    quotes = quotes.checkpoint()
+    return quote_scores(quotes, market_medians(quotes))
+
+
 def maintain_price_tables(
     spark: SparkSession,
     source: str,
@@ -118,13 +139,19 @@ def maintain_price_tables(
 ):
     """Keep the audit, current prices and last-quarter ranges equal to those of all rows so far.
 
-    The audit is stored as the scores of every quote, partitioned by round, and
-    read through :func:`audit_table`; a late offer rewrites its round's scores.
+    Read them with :func:`audit_table`, :func:`current_prices_table` and
+    :func:`price_ranges_table`. A late offer changes its market's median, so the
+    scores in its bucket of markets are rewritten, and no others.
     """
     state = RoundState(state_root)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_offers(batch).persist()
+        cleaned = clean_offers(batch)
+        if audit:
+            _scores(state).update(quote_price_stats(cleaned), _rescored, batch_id)
+        if not (current or ranges):
+            return
+        cleaned = cleaned.persist()
         try:
             write_batch(cleaned, state.clean, batch_id, ("round_no",))
             touched = _rounds_of(cleaned)
@@ -136,10 +163,6 @@ def maintain_price_tables(
         # from these instead of listing every file of the cleaned offers.
         seen = spark.createDataFrame([(r,) for r in touched], "round_no int")
         write_batch(seen, state.rounds, batch_id)
-        if audit:
-            # Every touched round has quotes, so each of its partitions is rewritten whole.
-            tables = PriceTables.from_clean(_clean_rows(spark, state, touched))
-            replace_partitions(tables.scores, state.scores, "round_no")
         latest = spark.read.parquet(state.rounds).agg(F.max("round_no")).first()[0]
         if latest is None:
             return
@@ -157,6 +180,20 @@ def maintain_price_tables(
 
 def audit_table(spark: SparkSession, state_root: str) -> DataFrame:
     """The maintained outlier audit: stored quote scores that fail the outlier test."""
-    from tierscope.operators.outliers import SCORE_COLUMNS, is_audited
+    return outlier_audit(_scores(RoundState(state_root)).read(spark)).select(*SCORE_COLUMNS)
+
+
+def current_prices_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """The maintained current prices; no rows before the first sellable offer."""
+    stored = read_table(spark, RoundState(state_root).current)
+    return _no_offers(spark).current_prices if stored is None else stored
+
+
+def price_ranges_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """The maintained last-quarter ranges; no rows before the first sellable offer."""
+    stored = read_table(spark, RoundState(state_root).ranges)
+    return _no_offers(spark).price_ranges if stored is None else stored
+
 
-    return spark.read.parquet(RoundState(state_root).scores).where(is_audited()).select(*SCORE_COLUMNS)
+def _no_offers(spark: SparkSession) -> PriceTables:
+    return PriceTables(spark.createDataFrame([], OFFERS), latest=0)
