@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators import clean as cleaning
-from tierscope.operators import clicks, compare, currency, current, families, history, orders, outliers, report, supply, trends
+from tierscope.operators import clicks, compare, currency, current, families, history, order_sizes, orders, outliers, report, supply, trends
 from tierscope.operators import price_index as index
 from tierscope.plans import jobs
 from tierscope.plans.price_tables import PriceTables
@@ -177,6 +177,10 @@ def watchlist_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.watchlist_prices(tables_of(spark, data_dir).current_offers, watchlist_of(spark, data_dir))
 
 
+def order_size_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_sizes.order_size_lookup(tables_of(spark, data_dir).current_offers)
+
+
 def cheapest_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.cheapest_current_offers(tables_of(spark, data_dir).current_prices)
 
