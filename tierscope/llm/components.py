@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from tierscope.llm.tables import stored
 
 
-def _least_neighbour(links: DataFrame) -> DataFrame:
-    """For links (u, v), every neighbour v of u and u itself beside the least of them."""
-    least = links.groupBy(F.col("u").alias("of")).agg(F.least(F.min("v"), F.col("of")).alias("least"))
-    return links.join(least, F.col("u") == F.col("of")).select("u", "v", "least")
+#: A node with more than one in this many of all links is joined by broadcast, so at most this many are.
+HUBS = 10_000
+
+
+def _least_neighbour(links: DataFrame, total: int) -> DataFrame:
+    """For links (u, v), at most ``total``, every neighbour v of u and u itself beside the least of them.
+
+    The links of a hub stay where they are, as its least neighbour is sent to
+    all tasks; those of other nodes are dealt by node.
+    """
+    least = links.groupBy(F.col("u").alias("of")).agg(F.least(F.min("v"), F.col("of")).alias("least"), F.count("*").alias("n"))
+    is_hub = F.col("n") * HUBS > total
+    hubs = F.broadcast(least.where(is_hub).select(F.col("of").alias("hub"), "least"))
+    spread = links.join(hubs, F.col("u") == F.col("hub")).select("u", "v", "least")
+    others = links.join(hubs, F.col("u") == F.col("hub"), "left_anti")
+    return spread.unionByName(others.join(least.where(~is_hub), F.col("u") == F.col("of")).select("u", "v", "least"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,14 +35,14 @@ def components(links: DataFrame) -> DataFrame:
     task holds a component.
     """
     now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    mark = None
+    mark, total = None, 2 * now.count()
     while True:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = _least_neighbour(large)
+        large = _least_neighbour(both, total).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        small = _least_neighbour(large, total)
         small = small.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).where("u <> v").distinct()
         now = stored(small, "links")
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if seen == mark:
             return now.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        mark = seen
+        mark, total = seen, 2 * seen[0]
