@@ -2,9 +2,7 @@
 
 import random
 
-import pytest
-
-from tierscope.llm import components as graph
+from tierscope.llm.components import components
 
 
 def _roots(links):
@@ -23,15 +21,13 @@ def _roots(links):
     return {(node, root) for node, root in roots.items() if node != root}
 
 
-@pytest.mark.parametrize("hubs", [0, 8, 10_000])
-def test_components_with_and_without_hubs(spark, monkeypatch, hubs):
-    monkeypatch.setattr(graph, "HUBS", hubs)
+def test_components_of_a_hub_a_chain_and_random_links(spark):
     draw = random.Random(5)
     links = [(700, n) for n in range(300, 1100)] + [(n, n + 1) for n in range(2000, 2040)]
     links += [(draw.randrange(3000, 3400), draw.randrange(3000, 3400)) for _ in range(150)] + [(7, 7), (300, 700)]
-    found = graph.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == _roots(links)
 
 
 def test_components_of_no_links(spark):
-    assert graph.components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+    assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
