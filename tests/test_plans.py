@@ -1,11 +1,12 @@
 """Plan shape: native expressions only, no cartesian products, the top list broadcast."""
 
 import os
+import re
 
 import pytest
 
 from builders import plan_text, runs_python
-from tierscope.operators import clicks, report
+from tierscope.operators import clicks, price_index, report
 from tierscope.plans import queries as q
 
 
@@ -50,3 +51,14 @@ def test_scan_prunes_columns(spark, small_dir):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and all("ladder" in line for line in scan)
     assert all("listed_part" not in line and "request_id" not in line for line in scan)
+
+
+def _operators(df):
+    """Names of the plan's operators, from the result down to the tables."""
+    tree = plan_text(df).split("\n\n")[0]
+    return re.findall(r"(\w+) \(\d+\)$", tree, re.MULTILINE)
+
+
+def test_item_prices_are_grouped_away_from_the_offers(spark, small_dir):
+    found = _operators(price_index.item_prices(q.tables_of(spark, small_dir).kept))
+    assert not [x for x in found[found.index("Exchange") : found.index("Generate")] if "Aggregate" in x]

@@ -13,8 +13,14 @@ MAX_CHANGE = 20.0
 
 
 def item_prices(kept: DataFrame) -> DataFrame:
-    """The lowest positive price of each item, a listing at one quantity, in each round."""
+    """The lowest positive price of each item, a listing at one quantity, in each round.
+
+    Few offers share an item and round, so the tiers are dealt by item before
+    they are grouped: grouping them first would hold nearly all of them in
+    memory beside the offers.
+    """
     tiers = offer_tiers(kept, *LISTING, "round_no").where("quantity is not null and price > 0")
+    tiers = tiers.repartition(*LISTING_KEYS, "quantity")
     return tiers.groupBy(*LISTING_KEYS, "quantity", "round_no").agg(F.min("price").alias("price"))
 
 
