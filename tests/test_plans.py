@@ -6,7 +6,7 @@ import re
 import pytest
 
 from builders import plan_text, runs_python
-from tierscope.operators import clicks, price_index, report
+from tierscope.operators import clicks, current, price_index, report
 from tierscope.plans import queries as q
 
 
@@ -62,3 +62,8 @@ def _operators(df):
 def test_item_prices_are_grouped_away_from_the_offers(spark, small_dir):
     found = _operators(price_index.item_prices(q.tables_of(spark, small_dir).kept))
     assert not [x for x in found[found.index("Exchange") : found.index("Generate")] if "Aggregate" in x]
+
+
+def test_price_points_collapse_away_from_the_offers(spark, small_dir):
+    found = _operators(current.backfill_current_prices(q.tables_of(spark, small_dir).kept))
+    assert not [x for x in found[found.index("Exchange") : found.index("Generate")] if "Aggregate" in x]

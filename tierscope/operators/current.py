@@ -49,13 +49,16 @@ def price_points(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Purchasable points of each offer: its tiers plus its whole stock, one row per distinct point.
 
     Both kinds of point come from one array per row, so the offers are read
-    once; the ladder is dropped before repeats collapse.
+    once; the ladder is dropped before repeats collapse. Few points repeat, so
+    they are dealt to tasks first: collapsing them where they arise would hold
+    nearly all of them in memory beside the offers.
     """
     carried = list(dict.fromkeys([*columns, "stock", "min_qty"]))
     points = offers.select(*carried, F.explode(ladder_points("ladder", "stock")).alias("__pt"))
     price, quantity = F.col("__pt.price"), F.col("__pt.quantity")
     keep = purchasable(price, quantity, F.col("stock"), F.col("min_qty")) & (quantity > 0)
-    return points.where(keep).select(*columns, price.alias("price"), quantity.alias("quantity")).distinct()
+    points = points.where(keep).select(*columns, price.alias("price"), quantity.alias("quantity"))
+    return points.repartition(*points.columns).distinct()
 
 
 def current_prices(current: DataFrame) -> DataFrame:
