@@ -6,7 +6,7 @@ import re
 import pytest
 
 from builders import plan_text, runs_python
-from tierscope.operators import clicks, current, price_index, report
+from tierscope.operators import clicks, current, history, price_index, report
 from tierscope.plans import queries as q
 
 
@@ -59,6 +59,11 @@ def _operators(df):
     return re.findall(r"(\w+) \(\d+\)$", tree, re.MULTILINE)
 
 
+def test_points_move_before_they_are_repeated_for_rounds(spark, small_dir):
+    found = _operators(history.backfill_price_ranges(q.tables_of(spark, small_dir).kept))
+    assert found.index("Generate") < found.index("Exchange")
+
+
 def test_item_prices_are_grouped_away_from_the_offers(spark, small_dir):
     found = _operators(price_index.item_prices(q.tables_of(spark, small_dir).kept))
     assert not [x for x in found[found.index("Exchange") : found.index("Generate")] if "Aggregate" in x]

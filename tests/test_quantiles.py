@@ -7,7 +7,7 @@ import statistics
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tierscope.functions.quantiles import approx_quantile_stats, nearest_rank_stats
+from tierscope.functions.quantiles import approx_quantile_stats, nearest_rank_stats, sorted_rank_stats
 
 
 def _rank(values, p):
@@ -52,6 +52,15 @@ def test_order_of_statistics_and_repartitioning(spark):
     assert all(r.lo <= r.q1 <= r.med <= r.q3 <= r.hi for r in ra)
 
 
+def test_sorting_gives_the_same_statistics_as_counting(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice([None, *range(40)]), rnd.choice([None, 1.0, 2.5, rnd.random()])) for _ in range(600)] + [(99, None), (100, 3.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    moments = {"count": "n", "min": "lo", "max": "hi", "mean": "mean", "stddev": "sd"}
+    plain = lambda f: sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in f(df, ["g"], "v", FRACTIONS, moments=moments).collect()), key=repr)
+    assert plain(sorted_rank_stats) == plain(nearest_rank_stats)
+
+
 def test_approx_rank_within_bound(spark):
     rnd = random.Random(5)
     values = [float(rnd.randrange(100000)) for _ in range(20000)]

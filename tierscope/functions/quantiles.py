@@ -16,7 +16,9 @@ groups too large even for their distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _V = "__value"
@@ -48,39 +50,71 @@ def nearest_rank_stats(
         .groupBy(*keys, _V)
         .agg(F.count(F.lit(1)).alias(_N), *[F.sum(name).alias(name) for name in sums])
     )
+    ranked = _ranked(counted, keys, sums)
+    aggs = _statistics(quantiles, moments, lambda found: found)
+    return ranked.groupBy(*keys).agg(*aggs, *[F.sum(name).alias(name) for name in sums])
+
+
+def _ranked(counted: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Distinct values with their weight, the running weight, and the group's weight and sum."""
     weight = F.when(F.col(_V).isNotNull(), F.col(_N)).otherwise(F.lit(0))
-    ordered = Window.partitionBy(*keys).orderBy(F.col(_V).asc_nulls_first())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counted.select(
+    ordered, whole = _windows(keys)
+    return counted.select(
         *keys,
         _V,
         weight.alias(_W),
-        F.sum(weight).over(running).alias("__cum"),
+        F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__cum"),
         F.sum(weight).over(whole).alias("__n"),
         F.sum(weight * F.col(_V)).over(whole).alias("__sum"),
         *sums,
     )
-    n = F.max("__n")
-    mean = F.try_divide(F.max("__sum"), n)
-    aggs: list[Column] = []
+
+
+def _windows(keys: list[str]) -> tuple[WindowSpec, WindowSpec]:
+    """A group's values in ascending order, and all of them at once."""
+    ordered = Window.partitionBy(*keys).orderBy(F.col(_V).asc_nulls_first())
+    return ordered, ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _statistics(quantiles: dict[str, float], moments: dict[str, str], of: Callable[[Column], Column]) -> list[Column]:
+    """The statistics of ranked values; ``of`` says over which rows an aggregate runs."""
+    n = of(F.max("__n"))
+    found: list[Column] = []
     for name, p in quantiles.items():
         target = F.ceil(F.lit(float(p)) * F.col("__n"))
-        aggs.append(F.min(F.when(F.col("__cum") >= target, F.col(_V))).alias(name))
+        found.append(of(F.min(F.when(F.col("__cum") >= target, F.col(_V)))).alias(name))
     if "count" in moments:
-        aggs.append(n.alias(moments["count"]))
+        found.append(n.alias(moments["count"]))
     if "min" in moments:
-        aggs.append(F.min(_V).alias(moments["min"]))
+        found.append(of(F.min(_V)).alias(moments["min"]))
     if "max" in moments:
-        aggs.append(F.max(_V).alias(moments["max"]))
+        found.append(of(F.max(_V)).alias(moments["max"]))
     if "mean" in moments:
-        aggs.append(mean.alias(moments["mean"]))
+        found.append(F.try_divide(of(F.max("__sum")), n).alias(moments["mean"]))
     if "stddev" in moments:
         centred = F.col(_W) * F.pow(F.col(_V) - F.try_divide(F.col("__sum"), F.col("__n")), 2)
-        ss = F.sum(F.when(F.col(_W) > 0, centred))
-        aggs.append(F.sqrt(F.try_divide(ss, n - 1)).alias(moments["stddev"]))
-    aggs.extend(F.sum(name).alias(name) for name in sums)
-    return ranked.groupBy(*keys).agg(*aggs)
+        ss = of(F.sum(F.when(F.col(_W) > 0, centred)))
+        found.append(F.sqrt(F.try_divide(ss, n - 1)).alias(moments["stddev"]))
+    return found
+
+
+def sorted_rank_stats(
+    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], *, moments: dict[str, str] | None = None
+) -> DataFrame:
+    """As :func:`nearest_rank_stats`, for rows that are already dealt to tasks by some of ``keys``.
+
+    Where few rows share a value, counting them in a hash table only fills
+    memory. Here each task sorts its rows once and reads every statistic from
+    that order, holding one group at a time, on disk where it is large.
+    """
+    ordered, whole = _windows(keys)
+    alike = F.count(F.lit(1)).over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(ordered) == F.rank().over(ordered)
+    values = df.select(*keys, F.col(value).alias(_V))
+    counted = values.select(*keys, _V, alike.alias(_N), is_first.alias("__first")).where("__first")
+    found = _statistics(quantiles, moments or {}, lambda aggregate: aggregate.over(whole))
+    stats = _ranked(counted, keys, {}).select(*keys, *found, F.row_number().over(ordered).alias("__row"))
+    return stats.where(F.col("__row") == 1).drop("__row")
 
 
 def approx_quantile_stats(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.ladder import price_at, purchasable
-from tierscope.functions.quantiles import approx_quantile_stats, nearest_rank_stats
+from tierscope.functions.quantiles import approx_quantile_stats, sorted_rank_stats
 from tierscope.schema import KEPT, LISTING, LISTING_KEYS, RANGE_STATS
 
 # The window is the latest round and this many rounds before it.
@@ -103,16 +103,20 @@ def history_price_points(history: DataFrame, latest: Column | int) -> DataFrame:
 
 
 def _ranges(points: DataFrame, by: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
-    """Statistics of ``price`` per listing and quantity.
+    """Statistics of ``price`` per listing and quantity, and per element of each array column in ``by``.
 
     The narrow points are dealt anew by listing and quantity. Otherwise the
     statistics would rely on the grid join's partitioning, which keeps Spark
-    from splitting a listing that holds much of the feed.
+    from splitting a listing that holds much of the feed. A point travels once,
+    and is repeated for the elements of its arrays where it arrives.
     """
-    keys = [*LISTING_KEYS[:1], "quantity", *by, *LISTING_KEYS[1:]]
-    points = points.select(*keys, "price").repartition(*keys)
+    keys = [*LISTING_KEYS[:1], "quantity", *LISTING_KEYS[1:]]
+    points = points.select(*keys, *by, "price").repartition(*keys)
+    for name in by:
+        points = points.select(*[F.explode(c).alias(c) if c == name else c for c in points.columns])
+    keys += by
     if exact:
-        stats = nearest_rank_stats(points, keys, "price", QUARTILES, moments=MOMENTS)
+        stats = sorted_rank_stats(points, keys, "price", QUARTILES, moments=MOMENTS)
     else:
         stats = approx_quantile_stats(points, keys, "price", QUARTILES, accuracy=accuracy, moments=MOMENTS)
     return stats.select(*by, *LISTING, "quantity", *RANGE_STATS)
@@ -136,24 +140,29 @@ def backfill_price_ranges(kept: DataFrame, lookback: int = LOOKBACK_ROUNDS) -> D
     the break quantities of the offers that count, and the stock levels of
     the round itself. Each quantity carries the rounds whose grids have it,
     so every offer is priced once per quantity, and only the narrow points
-    are spread over the rounds.
+    are spread over the rounds, after they have moved.
     """
     offers = distinct_offers(kept)
-    rounds = offers.select(F.col("round_no").alias("as_of_round")).distinct()
-    counts_in = F.sequence(F.col("round_no"), F.col("round_no") + lookback)
+    rounds = offers.agg(F.collect_set("round_no")).scalar()
+    counts_in = lambda r: F.sequence(r, r + lookback)
+    none = F.lit(None).cast("int")
+    need = lambda quantity, break_in, stock_in: F.struct(
+        quantity.alias("quantity"), break_in.alias("break_in"), stock_in.alias("stock_in")
+    )
     needs = F.concat(
-        F.transform("ladder", lambda t: F.struct(t["quantity"].alias("quantity"), counts_in.alias("rounds"))),
-        F.array(F.struct(F.col("stock").alias("quantity"), F.array("round_no").alias("rounds"))),
+        F.transform("ladder", lambda t: need(t["quantity"], F.col("round_no"), none)),
+        F.array(need(F.col("stock"), none, F.col("round_no"))),
     )
+    grids = F.concat(F.flatten(F.transform(F.collect_set("break_in"), counts_in)), F.collect_set("stock_in"))
     quantities = (
         offers.select(*LISTING_KEYS, F.inline(needs))
         .where(F.col("quantity").isNotNull())
         .groupBy(*LISTING_KEYS, "quantity")
-        .agg(F.array_distinct(F.flatten(F.collect_set("rounds"))).alias("grids"))
+        .agg(F.array_intersect(grids, rounds).alias("grids"))
     )
-    grid = offers.join(quantities.hint("merge"), LISTING_KEYS, "inner").where(F.arrays_overlap(counts_in, "grids"))
+    grid = offers.join(quantities.hint("merge"), LISTING_KEYS, "inner")
     price = price_at("ladder", "quantity")
     points = grid.where(purchasable(price, F.col("quantity"), F.col("stock"), F.col("min_qty"))).select(
-        *LISTING_KEYS, "quantity", price.alias("price"), F.explode(F.array_intersect(counts_in, "grids")).alias("as_of_round")
+        *LISTING_KEYS, "quantity", price.alias("price"), F.array_intersect(counts_in(F.col("round_no")), "grids").alias("as_of_round")
     )
-    return price_ranges(points.join(rounds, "as_of_round", "left_semi"), ["as_of_round"])
+    return price_ranges(points.where(F.size("as_of_round") > 0), ["as_of_round"])
