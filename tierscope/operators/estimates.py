@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.ladder import price_at
-from tierscope.functions.quantiles import nearest_rank_stats
+from tierscope.functions.quantiles import nearest_rank_stats, sorted_rank_stats
 from tierscope.operators.outliers import offer_tiers
 from tierscope.schema import LISTING, LISTING_KEYS
 
@@ -36,15 +36,25 @@ def band_start(quantity: Column) -> Column:
 
 def typical_ladders(prices: DataFrame, keys: list[str]) -> DataFrame:
     """One ladder for each group of ``keys``: the median ``price`` of each band, a few hundred tiers at most."""
-    medians = nearest_rank_stats(prices, [*keys, "quantity"], "price", {"typical": 0.5})
+    return as_ladders(nearest_rank_stats(prices, [*keys, "quantity"], "price", {"typical": 0.5}), keys)
+
+
+def as_ladders(medians: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``typical`` prices of each group's bands as one ladder."""
     tiers = F.sort_array(F.collect_list(F.struct("quantity", F.col("typical").alias("price"))))
     return medians.groupBy(*keys).agg(tiers.alias("typical_ladder"))
 
 
 def listing_ladders(earlier: DataFrame) -> DataFrame:
-    """Typical ladders of single listings, from kept offers."""
-    tiers = offer_tiers(earlier, *LISTING).where("price > 0")
-    return typical_ladders(tiers.withColumn("quantity", band_start(F.col("quantity"))), GROUPS["listings"])
+    """Typical ladders of single listings, from kept offers.
+
+    The tiers move once, to a task for each listing, which finds the medians
+    and then the ladder.
+    """
+    keys = GROUPS["listings"]
+    tiers = offer_tiers(earlier, *keys).where("price > 0").withColumn("quantity", band_start(F.col("quantity")))
+    tiers = tiers.repartition(*keys)
+    return as_ladders(sorted_rank_stats(tiers, [*keys, "quantity"], "price", {"typical": 0.5}), keys)
 
 
 def group_ladders(listings: DataFrame, group: str) -> DataFrame:

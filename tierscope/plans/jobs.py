@@ -22,6 +22,7 @@ from tierscope.operators.clean import passing_offers, validate_offers
 from tierscope.operators.currency import convert_archive_offers
 from tierscope.operators.current import last_known_prices, merge_last_known, merge_newest_rounds, newest_rounds
 from tierscope.plans.price_tables import PriceTables
+from tierscope.schema import LISTING
 from tierscope.sources.sinks import (
     read_avro,
     read_saved_table,
@@ -111,9 +112,12 @@ def estimate_prices(spark: SparkSession, tables: PriceTables, out_dir: str) -> D
 
     The typical ladders are under ``typical_prices``, the estimates under
     ``estimated_prices``, and both the estimates' error and that of a part's
-    plain median price under ``estimate_errors``.
+    plain median price under ``estimate_errors``. The earlier offers, which
+    both the ladders and the errors read, are under ``earlier_offers``.
     """
-    earlier = tables.kept.where(F.col("round_no") < tables.latest)
+    earlier_path = os.path.join(out_dir, "earlier_offers")
+    write_parquet(tables.kept.where(F.col("round_no") < tables.latest).select(*LISTING, "ladder"), earlier_path)
+    earlier = spark.read.parquet(earlier_path)
     folder, estimates_path = os.path.join(out_dir, "typical_prices"), os.path.join(out_dir, "estimated_prices")
     paths = {group: os.path.join(folder, group) for group in estimates.GROUPS}
     write_parquet(estimates.listing_ladders(earlier), paths["listings"])
