@@ -10,6 +10,7 @@ import sys
 import duckdb
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import zstandard
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tierscope.llm.byte_bpe import RANKS_FILE, SPLIT, load_encoder, token_digest
 from tierscope.llm.edit_counts import TokenTree, count_after_edits, load_counter
 from tierscope.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, exact_duplicates_of_documents
 from tierscope.llm.host_rules import quality_verdicts
-from tierscope.llm.id_coder import TOKENIZER_FILE, decode_blocks, encode_blocks, read_ids, write_ids
+from tierscope.llm.id_coder import TOKENIZER_FILE, decode_blocks, encode_blocks, pre_token_starts, read_ids, text_encoder, write_ids
 from tierscope.llm.main_text import extract_main_text, main_text
 from tierscope.llm.mixing import mix_sources
 from tierscope.llm.near_dedup import near_duplicates
@@ -267,6 +268,47 @@ def test_id_blocks_round_trip():
         decode_blocks(list(payloads), [x + 1 for x in checksums], n)
 
 
+def test_coded_ids_take_little_more_than_their_entropy():
+    r = np.random.default_rng(2)
+    ids = r.permutation(5_000)[r.zipf(1.2, 300_000) % 5_000]  # common ids lie anywhere
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    assert sum(len(payload) for payload, _ in encode_blocks(ids)) * 8 < 1.1 * len(ids) * -(share * np.log2(share)).sum()
+
+
+def test_pre_tokens_start_where_the_pattern_splits():
+    r, pattern = random.Random(4), regex.compile(SPLIT)
+    for _ in range(3000):
+        texts = ["".join(r.choice("''strevlmdS   \n\t1²é中🙂-\x1c\x85\xa0\u3000\u0301") for _ in range(r.choice([0, 2, 20]))) for _ in range(3)]
+        first = np.cumsum([0, *map(len, texts)])[:-1]
+        expected = [at + m.start() for at, text in zip(first, texts) for m in pattern.finditer(text)]
+        assert pre_token_starts(np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4"), first).tolist() == expected
+
+
+def test_a_process_encodes_each_pre_token_once(monkeypatch):
+    import tokenizers
+
+    seen = []
+
+    class Counting:
+        def __init__(self, file):
+            self.own = tokenizers.Tokenizer.from_file(file)
+
+        def encode(self, words, **options):
+            seen.extend(words)
+            return self.own.encode(words, **options)
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counting = Counting(file)
+    text_encoder.cache_clear()
+    with monkeypatch.context() as patched:
+        patched.setattr(tokenizers, "Tokenizer", type("Loader", (), {"from_file": staticmethod(lambda _: counting)}))
+        first = text_encoder(file)(["one two two", "", "one"])
+    again = text_encoder(file)(["one two", "three"])
+    text_encoder.cache_clear()
+    assert sorted(seen) == [" two", "one", "three"]
+    assert [len(x) for x in first + again] == [4, 1, 2, 3, 2]
+
+
 def test_written_ids(spark, docs, rows, none, scratch):
     from tokenizers import Tokenizer
 
